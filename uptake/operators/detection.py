@@ -78,20 +78,33 @@ def rule_matches(rule: Rule) -> Column:
     return F.coalesce(hit, F.lit(False))
 
 
+MATCH_TYPE = "array<struct<agent:string,rule_ids:array<bigint>,counts_for_first_use:boolean>>"
+
+
 def match_expression(rules: list[Rule]) -> Column:
-    """array<struct<agent, rule_ids, counts_for_first_use>> of the agents a row matches."""
+    """array<struct<agent, rule_ids, counts_for_first_use>> of the agents a row matches.
+
+    Built from ``concat`` of conditional one-element arrays rather than
+    higher-order functions, so the whole expression stays in generated code
+    and a shared subexpression such as ``lower(message)`` is computed once
+    per row.
+    """
+    empty_ids = F.array().cast("array<bigint>")
     per_agent = []
     for agent in sorted({r.agent for r in rules}):
         mine = [r for r in rules if r.agent == agent]
         hits = [rule_matches(r) for r in mine]
-        ids = F.array_compact(F.array(*[F.when(h, F.lit(r.rule_id)) for h, r in zip(hits, mine)]))
+        ids = F.concat(*[F.when(h, F.array(F.lit(r.rule_id).cast("bigint"))).otherwise(empty_ids)
+                         for h, r in zip(hits, mine)])
+        any_hit = reduce(lambda a, b: a | b, hits)
         counts = reduce(lambda a, b: a | b,
                         [h & F.lit(r.counts_for_first_use) for h, r in zip(hits, mine)])
-        per_agent.append(F.struct(
-            F.lit(agent).alias("agent"), ids.alias("rule_ids"), counts.alias("counts_for_first_use")))
+        entry = F.struct(F.lit(agent).alias("agent"), ids.alias("rule_ids"),
+                         counts.alias("counts_for_first_use"))
+        per_agent.append(F.when(any_hit, F.array(entry)).otherwise(F.array().cast(MATCH_TYPE)))
     if not per_agent:
-        return F.array().cast("array<struct<agent:string,rule_ids:array<bigint>,counts_for_first_use:boolean>>")
-    return F.filter(F.array(*per_agent), lambda s: F.size(s["rule_ids"]) > 0)
+        return F.array().cast(MATCH_TYPE)
+    return F.concat(*per_agent).cast(MATCH_TYPE)
 
 
 def current_versions(activity: DataFrame) -> DataFrame:
