@@ -165,3 +165,17 @@ def test_review_samples_have_exact_sizes(spark, sf_dir, scratch):
     counts = {r.agent: r["count"] for r in sample.groupBy("agent").count().collect()}
     volume = {r.agent: r.prs + r.commits for r in detection_jobs.detection_volume(spark, sf_dir).collect()}
     assert counts == {a: min(30, n) for a, n in volume.items()}
+
+
+def test_exact_median_against_python(spark):
+    import random
+    import statistics
+    rng = random.Random(3)
+    rows = [("a", rng.random()) for _ in range(5001)] + [("b", rng.choice([0.1, 0.5, 0.9])) for _ in range(4000)]
+    rows += [("c", 1.0), ("c", 3.0), ("d", None)]
+    from uptake.functions.quantiles import exact_median
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=200).collect()}
+    for g in ["a", "b", "c"]:
+        assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))
+    assert "d" not in got

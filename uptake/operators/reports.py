@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions import taxonomy as tx
+from uptake.functions.quantiles import exact_median
 from uptake.functions.timefmt import abbreviate_count, month_label, percent_1dp
 from uptake.operators.adoption import dated_coded, final_values, with_month_label
 
@@ -87,20 +88,17 @@ def clean_confidence(predictions: DataFrame) -> DataFrame:
     return predictions.withColumn("confidence", F.when(~F.isnan(c), c))
 
 
-def confidence_stats(predictions: DataFrame, exact_median: bool = True) -> DataFrame:
-    """Per agent over all prediction rows: mean, median, sample std, min, max of
-    confidence (NaN as missing), and counts strictly above 0.9 / 0.8 / 0.7.
+def confidence_stats(predictions: DataFrame) -> DataFrame:
+    """Per agent over all prediction rows: mean, exact median, sample std, min, max
+    of confidence (NaN as missing), and counts strictly above 0.9 / 0.8 / 0.7.
 
-    ``exact_median`` uses Spark's exact ``median``; at very large per-agent
-    volumes ``exact_median=False`` switches to ``percentile_approx`` with a
-    1e-4 rank error.
+    The median comes from ``exact_median``, which never holds an agent's
+    values in one task; everything else is one partial aggregation.
     """
     p = clean_confidence(predictions)
     c = F.col("confidence")
-    median = F.median(c) if exact_median else F.percentile_approx(c, 0.5, 10000).cast("double")
-    return p.groupBy("agent").agg(
+    stats = p.groupBy("agent").agg(
         F.avg(c).alias("mean_confidence"),
-        median.alias("median_confidence"),
         F.stddev_samp(c).alias("std_confidence"),
         F.min(c).alias("min_confidence"),
         F.max(c).alias("max_confidence"),
@@ -108,6 +106,10 @@ def confidence_stats(predictions: DataFrame, exact_median: bool = True) -> DataF
         F.count_if(c > F.lit(0.8)).alias("above_08"),
         F.count_if(c > F.lit(0.7)).alias("above_07"),
     )
+    median = exact_median(p, ["agent"], "confidence").withColumnRenamed("median", "median_confidence")
+    return stats.join(median, "agent", "left").select(
+        "agent", "mean_confidence", "median_confidence", "std_confidence", "min_confidence",
+        "max_confidence", "above_09", "above_08", "above_07")
 
 
 def approx_confidence_quantiles(predictions: DataFrame, accuracy: int = 10000) -> DataFrame:
