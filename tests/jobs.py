@@ -6,11 +6,13 @@ from uptake.plans import (
     detection_jobs,
     evaluation_jobs,
     export_jobs,
+    insight_jobs,
     report_jobs,
     stream_jobs,
 )
 
-MODULES = [adoption_jobs, code_jobs, detection_jobs, evaluation_jobs, export_jobs, report_jobs, stream_jobs]
+MODULES = [adoption_jobs, code_jobs, detection_jobs, evaluation_jobs, export_jobs, insight_jobs, report_jobs,
+           stream_jobs]
 
 
 def job(name: str):
