@@ -18,7 +18,7 @@ def counts(tables):
 
 
 def test_overview(counts, tables):
-    row = rp.agent_overview(counts, *tables).collect()[0]
+    row = rp.agent_overview(*tables).collect()[0]
     assert (row.prediction_rows, row.first_use_rows, row.merged_rows) == (8, 8, 7)
     assert row.date_range == "2025-01 to 2025-04"
     assert row.top_industry == "54 (Professional, Scient...)"

@@ -33,22 +33,21 @@ def join_adoptions(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
-def adoption_counts(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
-    """(agent, month DATE, code, n): join_adoptions rows counted per month and code.
+def keyed_counts(first_use: DataFrame, predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both inputs reduced to their join key before any join.
 
-    Null months (null dates) and null codes are kept as groups so that each
-    report can choose what to drop. ``n`` equals the number of join rows.
+    (agent, nwo, month DATE, fu_n) and (agent, nwo, code, pr_n). Null nwo
+    rows stay (the equi-join drops them), so per-agent input row counts
+    come from the same aggregates and the inputs are scanned once.
     """
-    fu = (
-        first_use.where(F.col("nwo").isNotNull())
-        .groupBy("agent", "nwo", utc_month_start("first_use_date").alias("month"))
-        .agg(F.count(F.lit(1)).alias("fu_n"))
-    )
-    pr = (
-        predictions.where(F.col("nwo").isNotNull())
-        .groupBy("agent", "nwo", F.col("predicted_naics").alias("code"))
-        .agg(F.count(F.lit(1)).alias("pr_n"))
-    )
+    fu = (first_use.groupBy("agent", "nwo", utc_month_start("first_use_date").alias("month"))
+          .agg(F.count(F.lit(1)).alias("fu_n")))
+    pr = (predictions.groupBy("agent", "nwo", F.col("predicted_naics").alias("code"))
+          .agg(F.count(F.lit(1)).alias("pr_n")))
+    return fu, pr
+
+
+def counts_from_keyed(fu: DataFrame, pr: DataFrame) -> DataFrame:
     return (
         fu.join(pr, ["agent", "nwo"], "inner")
         .groupBy("agent", "month", "code")
@@ -56,6 +55,15 @@ def adoption_counts(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     )
 
 
+def adoption_counts(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+    """(agent, month DATE, code, n): join_adoptions rows counted per month and code.
+
+    Null months (null dates) and null codes are kept as groups so that each
+    report can choose what to drop. ``n`` equals the number of join rows.
+    """
+    return counts_from_keyed(*keyed_counts(first_use, predictions))
+
+
 def dated_coded(counts: DataFrame) -> DataFrame:
     """Adoptions proper: cells with a month and a code."""
     return counts.where(F.col("month").isNotNull() & F.col("code").isNotNull())

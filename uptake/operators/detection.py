@@ -218,7 +218,9 @@ def latest_crawls(repositories: DataFrame) -> DataFrame:
 def select_repositories(detections: DataFrame, repositories: DataFrame,
                         start: str = SELECTION_START, end: str = COLLECTION_END) -> DataFrame:
     """Latest metadata of repositories with a detection in [start, end)."""
-    hit = detections.where(F.col("nwo").isNotNull() & in_period(F.col("ts"), start, end)).select("nwo")
+    # distinct first: a repository with a tenth of all activity becomes one
+    # row per task before the shuffle instead of a hot partition
+    hit = detections.where(F.col("nwo").isNotNull() & in_period(F.col("ts"), start, end)).select("nwo").distinct()
     return latest_crawls(repositories).join(hit, "nwo", "left_semi")
 
 

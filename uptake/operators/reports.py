@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from uptake.functions import taxonomy as tx
 from uptake.functions.quantiles import exact_median
 from uptake.functions.timefmt import abbreviate_count, month_label, percent_1dp
-from uptake.operators.adoption import dated_coded, final_values, with_month_label
+from uptake.operators.adoption import (
+    counts_from_keyed,
+    dated_coded,
+    final_values,
+    keyed_counts,
+    with_month_label,
+)
 
 
 # ---------------------------------------------------------------- sector reports
@@ -36,11 +42,17 @@ def industry_breakdown(counts: DataFrame) -> DataFrame:
     )
 
 
-def agent_overview(counts: DataFrame, first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+def agent_overview(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     """One line per agent with joined rows: input row counts, date range, leading
-    sector with its title cut to 20 characters, and its share."""
-    pred_rows = predictions.groupBy("agent").agg(F.count(F.lit(1)).alias("prediction_rows"))
-    fu_rows = first_use.groupBy("agent").agg(F.count(F.lit(1)).alias("first_use_rows"))
+    sector with its title cut to 20 characters, and its share.
+
+    Input row counts and the join counts come from the same key aggregates,
+    so each input is scanned once.
+    """
+    fu, pr = keyed_counts(first_use, predictions)
+    counts = counts_from_keyed(fu, pr)
+    pred_rows = pr.groupBy("agent").agg(F.sum("pr_n").alias("prediction_rows"))
+    fu_rows = fu.groupBy("agent").agg(F.sum("fu_n").alias("first_use_rows"))
     merged = counts.groupBy("agent").agg(
         F.sum("n").alias("merged_rows"),
         F.min("month").alias("first_month"),

@@ -25,8 +25,7 @@ def industry_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def agent_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One overview line per agent: row counts, date range, leading sector, share."""
-    first_use, predictions = load_adoption_inputs(spark, tables_dir)
-    return rp.agent_overview(ad.adoption_counts(first_use, predictions), first_use, predictions)
+    return rp.agent_overview(*load_adoption_inputs(spark, tables_dir))
 
 
 def confidence_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
