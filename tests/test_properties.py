@@ -179,3 +179,23 @@ def test_exact_median_against_python(spark):
     for g in ["a", "b", "c"]:
         assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))
     assert "d" not in got
+
+
+def test_per_agent_files_and_legacy_names(spark, scratch):
+    from uptake.sources.tables import read_agent_files
+    fu = spark.createDataFrame([("o/a", "2025-01-31T23:30:00-05:00"), ("o/b", "2025-02-01 10:00:00")],
+                               "repo_nwo string, first_agent_commit string")
+    fu.write.parquet(f"{scratch}/alpha_first_use.parquet")
+    out = read_agent_files(spark, scratch, ["alpha", "beta"], "first_use", "first_use")
+    got = sorted((r.nwo, r.agent, r.first_use_date) for r in out.collect())
+    assert got == [("o/a", "alpha", dt.datetime(2025, 2, 1, 4, 30)), ("o/b", "alpha", dt.datetime(2025, 2, 1, 10))]
+    assert read_agent_files(spark, scratch, ["beta"], "first_use", "first_use") is None
+
+
+def test_null_keys_match_only_on_request(spark):
+    from fixtures import FIRST_USE_ROWS, PREDICTION_ROWS
+    from uptake.sources.schemas import FIRST_USE
+    fu = spark.createDataFrame(FIRST_USE_ROWS + [(None, "solo", None)], FIRST_USE)
+    pr = spark.createDataFrame(PREDICTION_ROWS + [(None, "solo", "54", 0.9, None, None)], PREDICTIONS)
+    assert ad.join_adoptions(fu, pr).count() == 7
+    assert ad.join_adoptions(fu, pr, null_keys_match=True).count() == 8

@@ -18,16 +18,22 @@ from uptake.functions.taxonomy import display_color, display_name
 from uptake.functions.timefmt import month_label, utc_month, utc_month_start
 
 
-def join_adoptions(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+def join_adoptions(first_use: DataFrame, predictions: DataFrame, null_keys_match: bool = False) -> DataFrame:
     """Every first-use row paired with every prediction row of the same agent and nwo.
 
-    A null nwo matches nothing; repeated keys multiply. Columns are carried
-    as given; ``month`` is the UTC month of the first-use date.
+    A null nwo matches nothing unless ``null_keys_match`` (null-safe
+    equality, as a pandas merge would pair them); repeated keys multiply.
+    Columns are carried as given; ``month`` is the UTC month of the date.
     """
-    fu = first_use.select("agent", "nwo", "first_use_date").where(F.col("nwo").isNotNull())
-    pr = predictions.select("agent", "nwo", "predicted_naics").where(F.col("nwo").isNotNull())
+    fu = first_use.select("agent", "nwo", "first_use_date")
+    pr = predictions.select("agent", F.col("nwo").alias("p_nwo"), "predicted_naics").withColumnRenamed(
+        "agent", "p_agent")
+    if null_keys_match:
+        cond = fu["agent"].eqNullSafe(pr["p_agent"]) & fu["nwo"].eqNullSafe(pr["p_nwo"])
+    else:
+        cond = (fu["agent"] == pr["p_agent"]) & (fu["nwo"] == pr["p_nwo"])
     return (
-        fu.join(pr, ["agent", "nwo"], "inner")
+        fu.join(pr, cond, "inner")
         .select("agent", "nwo", "first_use_date", "predicted_naics",
                 utc_month("first_use_date").alias("month"))
     )

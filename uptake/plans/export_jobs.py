@@ -1,6 +1,6 @@
 """Jobs that write report files and validated tables.
 
-Each returns the DataFrame the contract names and writes its files under
+Each returns its result rows and writes its files under
 ``output_dir`` (a fresh folder under ``spark.checkpoint.dir`` by default).
 """
 

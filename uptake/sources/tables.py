@@ -12,10 +12,10 @@ from uptake.sources.schemas import OPTIONAL_COLUMNS, SCHEMAS
 
 log = logging.getLogger(__name__)
 
-# Older exports used these names for the first-use columns.
+# Older exports used these names for the first-use columns; callers can
+# pass further legacy names to ``normalize_first_use_columns``.
 LEGACY_FIRST_USE_NAMES = {
     "repo_nwo": "nwo",
-    "first_claude_commit": "first_use_date",
     "first_agent_commit": "first_use_date",
 }
 
@@ -59,11 +59,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return conform(df, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ()), table=name)
 
 
-def normalize_first_use_columns(df: DataFrame) -> DataFrame:
-    """Rename legacy first-use columns to ``nwo`` / ``first_use_date`` where present."""
-    renames = {old: new for old, new in LEGACY_FIRST_USE_NAMES.items()
-               if old in df.columns and new not in df.columns}
-    return df.withColumnsRenamed(renames) if renames else df
+def normalize_first_use_columns(df: DataFrame, extra_names: dict[str, str] | None = None) -> DataFrame:
+    """Rename legacy first-use columns to ``nwo`` / ``first_use_date`` where present.
+
+    A text date column is parsed as ISO 8601: offsets are applied and a value
+    without one is taken as UTC, whatever the session time zone. Text that
+    does not parse fails the read rather than turning into a null.
+    """
+    names = {**LEGACY_FIRST_USE_NAMES, **(extra_names or {})}
+    renames = {old: new for old, new in names.items() if old in df.columns and new not in df.columns}
+    if renames:
+        df = df.withColumnsRenamed(renames)
+    if "first_use_date" in df.columns and isinstance(df.schema["first_use_date"].dataType, T.StringType):
+        from uptake.sources.intake import parse_iso_utc
+        text = F.col("first_use_date")
+        parsed = parse_iso_utc(text)
+        df = df.withColumn("first_use_date", F.when(
+            text.isNull() | parsed.isNotNull(), parsed
+        ).otherwise(F.raise_error(F.concat(F.lit("unparseable first-use date: "), text))))
+    return df
 
 
 def read_agent_files(spark: SparkSession, folder: str, agents: list[str], suffix: str,
