@@ -111,8 +111,11 @@ def current_versions(activity: DataFrame) -> DataFrame:
     """One row per activity_id: the delivery with the latest ingested_at, all columns.
 
     Rows equal in (activity_id, ingested_at) are identical copies, so the
-    choice is unique. The aggregation combines map-side, so repeats are
-    dropped before the shuffle.
+    choice is unique. ``max_by`` combines map-side: however many copies of
+    one delivery exist, each task ships one row per activity_id, so even a
+    copy group holding a large share of all rows never lands whole in one
+    task (a join against the latest timestamp would send every copy of a hot
+    id to a single task).
     """
     cols = activity.columns
     return (
@@ -126,6 +129,9 @@ def detect(activity: DataFrame, rules: list[Rule]) -> DataFrame:
     """Detections: one row per current activity version and matching agent.
 
     Columns: activity_id, agent, nwo, kind, ts, counts_for_first_use, rule_ids.
+    Each delivery is reduced to (activity_id, ingested_at, match record or
+    null) before the shuffle, so message text never reaches it, and a later
+    version that matches nothing still hides an earlier matching one.
     """
     matched = activity.select(
         "activity_id", "ingested_at", "nwo", "kind", "ts", match_expression(rules).alias("m"))
