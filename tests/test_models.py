@@ -35,7 +35,9 @@ def test_calibration_matches_brute_force(spark, sf_dir):
     preds = read_table(spark, sf_dir, "predictions")
     pairs = ev.calibration_pairs(preds, read_table(spark, sf_dir, "verified_labels")).collect()
     model = ev.fit_calibration(ev.calibration_pairs(preds, read_table(spark, sf_dir, "verified_labels")))
-    ux, fitted = pava([p.confidence for p in pairs], [float(p.correct) for p in pairs])
+    xs = [p.confidence for p in pairs for _ in range(p.w)]
+    ys = [float(p.correct) for p in pairs for _ in range(p.w)]
+    ux, fitted = pava(xs, ys)
     at_points = spark.createDataFrame([(float(v),) for v in ux], "confidence double")
     got = model.setFeaturesCol("confidence").setPredictionCol("c").transform(at_points).orderBy("confidence")
     assert np.allclose([r.c for r in got.collect()], fitted, atol=1e-9)

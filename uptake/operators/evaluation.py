@@ -21,10 +21,16 @@ THRESHOLDS = [0.5, 0.6, 0.7, 0.8, 0.9]
 def labelled_pairs(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Predictions with a non-null code whose nwo has a verified label, codes stripped.
 
-    Repeated prediction rows are separate pairs. Labels are unique per nwo.
+    Repeated prediction rows are separate pairs; they are counted into a
+    weight ``w`` before the join (a map-side combine), so a large group of
+    identical rows is one row per task rather than a hot join partition.
+    Labels are unique per nwo.
     """
-    p = predictions.where(F.col("predicted_naics").isNotNull() & F.col("nwo").isNotNull()).select(
-        "agent", "nwo", strip_ws(F.col("predicted_naics")).alias("predicted"), "confidence")
+    p = (
+        predictions.where(F.col("predicted_naics").isNotNull() & F.col("nwo").isNotNull())
+        .groupBy("agent", "nwo", strip_ws(F.col("predicted_naics")).alias("predicted"), "confidence")
+        .agg(F.count(F.lit(1)).alias("w"))
+    )
     lab = labels.select("nwo", strip_ws(F.col("true_naics")).alias("actual"), "label_set")
     return p.join(lab, "nwo").withColumn("correct", F.col("predicted") == F.col("actual"))
 
@@ -32,7 +38,7 @@ def labelled_pairs(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 def confusion_matrix(pairs: DataFrame) -> DataFrame:
     """(agent, true_naics, predicted_naics, n) over the pairs."""
     return pairs.groupBy("agent", F.col("actual").alias("true_naics"),
-                         F.col("predicted").alias("predicted_naics")).agg(F.count(F.lit(1)).alias("n"))
+                         F.col("predicted").alias("predicted_naics")).agg(F.sum("w").alias("n"))
 
 
 def _ratio(a, b):
@@ -73,11 +79,13 @@ def _finite(c):
 def threshold_coverage(pairs: DataFrame, thresholds: list[float] = THRESHOLDS) -> DataFrame:
     """Per agent and threshold: pairs kept above it, coverage and accuracy (one pass)."""
     c = F.col("confidence")
+    w = F.col("w")
     fin = pairs.where(_finite(c))
-    aggs = [F.count(F.lit(1)).alias("total")]
+    aggs = [F.sum(w).alias("total")]
     for i, t in enumerate(thresholds):
-        aggs.append(F.count_if(c > F.lit(float(t))).alias(f"k{i}"))
-        aggs.append(F.count_if((c > F.lit(float(t))) & F.col("correct")).alias(f"r{i}"))
+        above = c > F.lit(float(t))
+        aggs.append(F.coalesce(F.sum(F.when(above, w)), F.lit(0)).alias(f"k{i}"))
+        aggs.append(F.coalesce(F.sum(F.when(above & F.col("correct"), w)), F.lit(0)).alias(f"r{i}"))
     wide = fin.groupBy("agent").agg(*aggs)
     rows = F.explode(F.array(*[
         F.struct(F.lit(float(t)).alias("threshold"), F.col(f"k{i}").alias("kept"), F.col(f"r{i}").alias("right"))
@@ -92,36 +100,40 @@ def threshold_coverage(pairs: DataFrame, thresholds: list[float] = THRESHOLDS) -
 def reliability_bins(pairs: DataFrame, bins: int = 10) -> DataFrame:
     """Per confidence bin over all agents: pairs, mean confidence, observed accuracy."""
     c = F.col("confidence")
+    w = F.col("w")
     inr = pairs.where(c.isNotNull() & ~F.isnan(c) & (c >= 0) & (c <= 1))
     return inr.groupBy(confidence_bin(c, bins).cast("int").alias("bin")).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(c).alias("mean_confidence"),
-        F.avg(F.col("correct").cast("double")).alias("accuracy"),
+        F.sum(w).alias("n"),
+        (F.sum(c * w) / F.sum(w)).alias("mean_confidence"),
+        (F.sum(F.when(F.col("correct"), w).otherwise(F.lit(0))) / F.sum(w)).alias("accuracy"),
     )
 
 
 def calibration_pairs(predictions: DataFrame, labels: DataFrame) -> DataFrame:
-    """(confidence, correct) of predictions with finite confidence whose nwo has a
-    'calibration' label, all agents pooled; a null code counts as wrong."""
+    """(confidence, correct, w) of predictions with finite confidence whose nwo has a
+    'calibration' label, all agents pooled; a null code counts as wrong.
+    Identical rows are counted into the weight ``w`` before the join."""
     c = F.col("confidence")
     lab = labels.where(F.col("label_set") == "calibration").select(
         "nwo", strip_ws(F.col("true_naics")).alias("actual"))
-    p = predictions.where(_finite(c) & F.col("nwo").isNotNull()).select(
-        "nwo", "confidence", strip_ws(F.col("predicted_naics")).alias("predicted"))
+    p = (predictions.where(_finite(c) & F.col("nwo").isNotNull())
+         .groupBy("nwo", "confidence", strip_ws(F.col("predicted_naics")).alias("predicted"))
+         .agg(F.count(F.lit(1)).alias("w")))
     return p.join(lab, "nwo").select(
-        "confidence", F.coalesce(F.col("predicted") == F.col("actual"), F.lit(False)).alias("correct"))
+        "confidence", F.coalesce(F.col("predicted") == F.col("actual"), F.lit(False)).alias("correct"), "w")
 
 
 def fit_calibration(pairs: DataFrame) -> IsotonicRegressionModel:
-    """Isotonic (non-decreasing least-squares) map from confidence to correctness.
+    """Isotonic (non-decreasing weighted least-squares) map from confidence to correctness.
 
     MLlib pools adjacent violators per partition and then across partitions;
     prediction interpolates linearly between fitted points and clamps
     beyond them.
     """
     train = pairs.select(F.col("confidence").alias("features"),
-                         F.col("correct").cast("double").alias("label"))
-    return IsotonicRegression(isotonic=True, featuresCol="features", labelCol="label").fit(train)
+                         F.col("correct").cast("double").alias("label"), F.col("w").cast("double").alias("w"))
+    return IsotonicRegression(isotonic=True, featuresCol="features", labelCol="label",
+                              weightCol="w").fit(train)
 
 
 def apply_calibration(model: IsotonicRegressionModel, predictions: DataFrame) -> DataFrame:
