@@ -178,7 +178,7 @@ def test_exact_median_against_python(spark):
     got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=200).collect()}
     for g in ["a", "b", "c"]:
         assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))
-    assert "d" not in got
+    assert got["d"] is None
 
 
 def test_per_agent_files_and_legacy_names(spark, scratch):

@@ -25,35 +25,47 @@ BROADCAST_GROUPS = 100_000
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
-                 accuracy: int = ACCURACY) -> DataFrame:
-    """(group_cols..., median) over the non-null values of ``value_col``.
+                 accuracy: int = ACCURACY, extra_aggs: tuple = ()) -> DataFrame:
+    """(group_cols..., *extra_aggs, median) over the non-null values of ``value_col``.
 
-    For an even count the median is the mean of the two middle values.
-    Groups without values are absent.
+    For an even count the median is the mean of the two middle values; a
+    group without values gets a null median. ``extra_aggs`` are computed in
+    the first (bracketing) pass, so callers get other statistics of the same
+    groups without another scan.
     """
     v = F.col(value_col)
-    vals = df.where(v.isNotNull()).select(*group_cols, v.alias("_v"))
     eps = 2.0 / accuracy
-    brackets = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("_v", [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
-    ).select(*group_cols, "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"))
+    brackets = df.groupBy(*group_cols).agg(
+        F.count(v).alias("_n"),
+        F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
+        *extra_aggs,
+    ).withColumn("_lo", F.col("_b")[0]).withColumn("_hi", F.col("_b")[1]).drop("_b")
     brackets = brackets.checkpoint(eager=True)
-    if brackets.count() <= BROADCAST_GROUPS:
-        brackets = F.broadcast(brackets)
-    tagged = vals.join(brackets, group_cols)
-    below = tagged.groupBy(*group_cols).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = (
-        tagged.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+    bounds = brackets.where(F.col("_n") > 0).select(*group_cols, "_n", "_lo", "_hi")
+    if bounds.count() <= BROADCAST_GROUPS:
+        bounds = F.broadcast(bounds)
+    vals = df.where(v.isNotNull()).select(*group_cols, v.alias("_v")).join(bounds, group_cols)
+    # one pass: rows below the bracket share the null key, rows inside keep their value
+    key = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+    counted = (
+        vals.where(F.col("_v") <= F.col("_hi"))
+        .groupBy(*group_cols, key.alias("_k"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+    )
+    per_group = Window.partitionBy(*group_cols)
+    running = per_group.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    below = F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(F.lit(0))).over(per_group)
+    ranked = (
+        counted.withColumn("_below", below)
+        .where(F.col("_k").isNotNull())
+        .withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+        .withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     )
-    w = Window.partitionBy(*group_cols).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.join(below, group_cols).withColumn(
-        "_upto", F.col("_below") + F.sum("_c").over(w)).withColumn("_from", F.col("_upto") - F.col("_c") + 1)
     # middle ranks (1-based): floor((n + 1) / 2) and floor(n / 2) + 1
     r1 = F.floor((F.col("_n") + 1) / 2)
     r2 = F.floor(F.col("_n") / 2) + 1
     hit1 = (F.col("_from") <= r1) & (r1 <= F.col("_upto"))
     hit2 = (F.col("_from") <= r2) & (r2 <= F.col("_upto"))
-    return ranked.groupBy(*group_cols).agg(
-        ((F.max(F.when(hit1, F.col("_v"))) + F.max(F.when(hit2, F.col("_v")))) / 2).alias("median"))
+    median = ranked.groupBy(*group_cols).agg(
+        ((F.max(F.when(hit1, F.col("_k"))) + F.max(F.when(hit2, F.col("_k")))) / 2).alias("median"))
+    return brackets.drop("_n", "_lo", "_hi").join(median, group_cols, "left")

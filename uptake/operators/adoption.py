@@ -147,26 +147,28 @@ def final_values(grid: DataFrame) -> DataFrame:
 def cumulative_documents(grid: DataFrame) -> DataFrame:
     """One document row per agent: months, industries (ranked series) and total_repos.
 
-    ``grid`` is ``month_code_grid`` output (month as DATE).
+    ``grid`` is ``month_code_grid`` output (month as DATE). Each (agent,
+    code) series is gathered once; its rank is a window over the agent's
+    series rows, so the grid is never joined to itself.
     """
-    ranks = final_values(grid)
     series = (
         grid.groupBy("agent", "code")
         .agg(F.sort_array(F.collect_list(F.struct("month", "new_repos", "cumulative_repos"))).alias("pts"))
-        .join(ranks, ["agent", "code"])
-        .select(
-            "agent", "rank", "final_repos",
-            F.struct(
-                F.col("code"),
-                display_name(F.col("code")).alias("name"),
-                display_color(F.col("code")).alias("color"),
-                F.transform("pts", lambda p: p["cumulative_repos"]).alias("values"),
-                F.transform("pts", lambda p: p["new_repos"]).alias("monthly"),
-            ).alias("industry"),
-            F.transform("pts", lambda p: F.date_format(p["month"], "yyyy-MM")).alias("months"),
-        )
+        .withColumn("final_repos", F.element_at(F.col("pts"), -1)["cumulative_repos"])
+    )
+    rank = F.row_number().over(Window.partitionBy("agent").orderBy(F.desc("final_repos"), F.asc("code")))
+    entries = series.withColumn("rank", rank).select(
+        "agent", "rank", "final_repos",
+        F.struct(
+            F.col("code"),
+            display_name(F.col("code")).alias("name"),
+            display_color(F.col("code")).alias("color"),
+            F.transform("pts", lambda p: p["cumulative_repos"]).alias("values"),
+            F.transform("pts", lambda p: p["new_repos"]).alias("monthly"),
+        ).alias("industry"),
+        F.transform("pts", lambda p: F.date_format(p["month"], "yyyy-MM")).alias("months"),
     )
-    return series.groupBy("agent").agg(
+    return entries.groupBy("agent").agg(
         F.first("months").alias("months"),
         F.transform(
             F.sort_array(F.collect_list(F.struct("rank", "industry"))), lambda r: r["industry"]

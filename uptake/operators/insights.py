@@ -45,14 +45,14 @@ def first_use_lag(first_use: DataFrame, repositories: DataFrame) -> DataFrame:
     created = latest_crawls(repositories.select("nwo", "created_at", "collected_at")).select("nwo", "created_at")
     lag = (F.unix_micros("first_use_date") - F.unix_micros("created_at")) / F.lit(SECONDS_PER_DAY * 1e6)
     days = fu.join(created, "nwo").select("agent", lag.alias("lag_days"))
-    summary = days.groupBy("agent").agg(
+    lag_days = F.col("lag_days")
+    out = exact_median(days, ["agent"], "lag_days", extra_aggs=(
         F.count(F.lit(1)).alias("repos"),
-        F.avg("lag_days").alias("mean_days"),
-        (F.count_if(F.col("lag_days") <= 30) / F.count(F.lit(1))).alias("share_within_30_days"),
-    )
-    median = exact_median(days, ["agent"], "lag_days").withColumnRenamed("median", "median_days")
-    return summary.join(median, "agent", "left").select(
-        "agent", "repos", "mean_days", "median_days", "share_within_30_days")
+        F.avg(lag_days).alias("mean_days"),
+        (F.count_if(lag_days <= 30) / F.count(F.lit(1))).alias("share_within_30_days"),
+    ))
+    return out.select("agent", "repos", "mean_days", F.col("median").alias("median_days"),
+                      "share_within_30_days")
 
 
 def detection_rule_hits(detections: DataFrame) -> DataFrame:

@@ -109,7 +109,7 @@ def confidence_stats(predictions: DataFrame) -> DataFrame:
     """
     p = clean_confidence(predictions)
     c = F.col("confidence")
-    stats = p.groupBy("agent").agg(
+    stats = exact_median(p, ["agent"], "confidence", extra_aggs=(
         F.avg(c).alias("mean_confidence"),
         F.stddev_samp(c).alias("std_confidence"),
         F.min(c).alias("min_confidence"),
@@ -117,11 +117,10 @@ def confidence_stats(predictions: DataFrame) -> DataFrame:
         F.count_if(c > F.lit(0.9)).alias("above_09"),
         F.count_if(c > F.lit(0.8)).alias("above_08"),
         F.count_if(c > F.lit(0.7)).alias("above_07"),
-    )
-    median = exact_median(p, ["agent"], "confidence").withColumnRenamed("median", "median_confidence")
-    return stats.join(median, "agent", "left").select(
-        "agent", "mean_confidence", "median_confidence", "std_confidence", "min_confidence",
-        "max_confidence", "above_09", "above_08", "above_07")
+    ))
+    return stats.select(
+        "agent", "mean_confidence", F.col("median").alias("median_confidence"), "std_confidence",
+        "min_confidence", "max_confidence", "above_09", "above_08", "above_07")
 
 
 def approx_confidence_quantiles(predictions: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -171,27 +170,27 @@ def series_as_of(cumulative: DataFrame, as_of: str) -> DataFrame:
 
 
 def dashboard_as_of(cumulative: DataFrame, as_of: str | None = None) -> DataFrame:
-    """Headline figures per agent as of a month (default: the agent's last month)."""
-    n_sectors = F.size(F.collect_set("code").over(Window.partitionBy("agent")))
-    base = cumulative.withColumn("n_sectors", n_sectors)
+    """Headline figures per agent as of a month (default: the agent's last month).
+
+    Windows over the agent's grid rows (months x codes) mark the sector
+    count and the last kept month; one aggregation then reads everything,
+    so the series is computed once.
+    """
+    per_agent = Window.partitionBy("agent")
+    base = cumulative.withColumn("n_sectors", F.size(F.collect_set("code").over(per_agent)))
     if as_of is not None:
         base = base.where(F.col("month") <= F.lit(as_of))
-    last = F.max("month").over(Window.partitionBy("agent"))
-    at_last = base.withColumn("last_month", last)
-    agg_months = base.groupBy("agent").agg(
+    base = base.withColumn("last_month", F.max("month").over(per_agent))
+    at_last = F.col("month") == F.col("last_month")
+    return base.groupBy("agent").agg(
         F.min("month").alias("first_month"),
+        F.max("last_month").alias("last_month"),
         F.count_distinct("month").cast("int").alias("n_months"),
         F.max("n_sectors").cast("int").alias("n_sectors"),
-    )
-    finals = (
-        at_last.where(F.col("month") == F.col("last_month"))
-        .groupBy("agent").agg(
-            F.max("last_month").alias("last_month"),
-            F.sum("cumulative_repos").alias("total_repos"),
-            F.min_by("code", F.struct(-F.col("cumulative_repos"), F.col("code"))).alias("top_sector"),
-        )
-    )
-    return agg_months.join(finals, "agent").select(
+        F.sum(F.when(at_last, F.col("cumulative_repos"))).alias("total_repos"),
+        F.min_by(F.when(at_last, F.col("code")),
+                 F.when(at_last, F.struct(-F.col("cumulative_repos"), F.col("code")))).alias("top_sector"),
+    ).select(
         "agent", "first_month", "last_month", "n_months", "n_sectors", "total_repos",
         "top_sector", abbreviate_count(F.col("total_repos")).alias("total_label"),
     )
@@ -199,15 +198,19 @@ def dashboard_as_of(cumulative: DataFrame, as_of: str | None = None) -> DataFram
 
 def adoption_chart_series(grid: DataFrame, top_n: int = 10) -> DataFrame:
     """Per agent and month: the top_n codes by total keep their series, the rest
-    are summed into 'Other' (ranked top_n + 1), with legend labels."""
-    totals = grid.groupBy("agent", "code").agg(F.sum("new_repos").alias("total"))
-    w = Window.partitionBy("agent").orderBy(F.desc("total"), "code")
-    ranked = totals.withColumn("rank", F.row_number().over(w)).select("agent", "code", "rank")
+    are summed into 'Other' (ranked top_n + 1), with legend labels.
+
+    A code's total and rank are windows over the agent's grid rows
+    (``dense_rank`` on total descending, then code, numbers the codes), so
+    the grid is read once and never joined to itself.
+    """
+    total = F.sum("new_repos").over(Window.partitionBy("agent", "code"))
+    ranked = grid.withColumn("total", total).withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy("agent").orderBy(F.desc("total"), "code")))
     is_top = F.col("rank") <= top_n
     series = F.when(is_top, F.col("code")).otherwise(F.lit("Other"))
     out = (
-        grid.join(ranked, ["agent", "code"])
-        .groupBy("agent", "month", series.alias("series"))
+        ranked.groupBy("agent", "month", series.alias("series"))
         .agg(F.sum("new_repos").alias("new_repos"),
              F.min(F.when(is_top, F.col("rank")).otherwise(F.lit(top_n + 1))).alias("rank"))
     )
@@ -371,23 +374,27 @@ def confidence_bin(c, bins: int):
 
 def confidence_distribution(predictions: DataFrame, bins: int = 10) -> DataFrame:
     """Histogram of confidence per agent in ``bins`` equal-width bins over [0, 1];
-    every agent of the predictions gets every bin, empty ones with n = 0."""
+    every agent of the predictions gets every bin, empty ones with n = 0.
+
+    One aggregation over the predictions: rows outside [0, 1] (null, NaN)
+    land in a null bin, which keeps their agent known without a second scan.
+    """
     c = F.col("confidence")
     in_range = c.isNotNull() & ~F.isnan(c) & (c >= 0) & (c <= 1)
     counts = (
-        predictions.where(in_range)
-        .groupBy("agent", confidence_bin(c, bins).alias("bin"))
+        predictions.groupBy("agent", F.when(in_range, confidence_bin(c, bins)).alias("bin"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    agents = predictions.select("agent").distinct()
-    grid = agents.select("agent", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    by_agent = counts.groupBy("agent").agg(
+        F.map_from_entries(F.collect_list(
+            F.when(F.col("bin").isNotNull(), F.struct("bin", "n")))).alias("by_bin"))
     return (
-        grid.join(counts, ["agent", "bin"], "left")
+        by_agent.select("agent", "by_bin", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
         .select(
             "agent", F.col("bin").cast("int").alias("bin"),
             ((F.col("bin") - 1).cast("double") / F.lit(float(bins))).alias("lower"),
             (F.col("bin").cast("double") / F.lit(float(bins))).alias("upper"),
-            F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+            F.coalesce(F.try_element_at("by_bin", F.col("bin")), F.lit(0)).cast("long").alias("n"),
         )
     )
 
