@@ -6,8 +6,7 @@ from oracle import assert_same
 
 from uptake.plans.reference_sql import available, reference_sql
 
-# published_series_load needs written documents first; it has its own test
-NAMES = [n for n in available() if n != "published_series_load"]
+NAMES = available()
 
 
 @pytest.mark.parametrize("name", NAMES)
