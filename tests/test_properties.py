@@ -199,3 +199,18 @@ def test_null_keys_match_only_on_request(spark):
     pr = spark.createDataFrame(PREDICTION_ROWS + [(None, "solo", "54", 0.9, None, None)], PREDICTIONS)
     assert ad.join_adoptions(fu, pr).count() == 7
     assert ad.join_adoptions(fu, pr, null_keys_match=True).count() == 8
+
+
+def test_nanosecond_timestamps(spark, scratch):
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from uptake.sources.tables import read_table
+    os.makedirs(scratch, exist_ok=True)
+    ts = pa.array([1738283400123456789, None], type=pa.timestamp("ns", tz="UTC"))
+    table = pa.table({"nwo": ["o/a", "o/b"], "agent": ["x", "x"], "first_use_date": ts})
+    pq.write_table(table, f"{scratch}/first_use.parquet", coerce_timestamps=None, version="2.6")
+    rows = read_table(spark, scratch, "first_use").orderBy("nwo").collect()
+    assert rows[0].first_use_date == dt.datetime(2025, 1, 31, 0, 30, 0, 123456)
+    assert rows[1].first_use_date is None

@@ -43,7 +43,11 @@ def conform(df: DataFrame, schema: T.StructType, optional: tuple[str, ...] = (),
     for f in schema.fields:
         if f.name in present:
             c = F.col(f.name)
-            if df.schema[f.name].dataType != f.dataType:
+            actual = df.schema[f.name].dataType
+            if isinstance(f.dataType, T.TimestampType) and isinstance(actual, T.LongType):
+                # nanoseconds since the epoch, read as long
+                c = F.timestamp_micros(F.floor(c / F.lit(1000)).cast("long"))
+            elif actual != f.dataType:
                 c = c.cast(f.dataType)
             cols.append(c.alias(f.name))
         else:
@@ -51,9 +55,22 @@ def conform(df: DataFrame, schema: T.StructType, optional: tuple[str, ...] = (),
     return df.select(*cols)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet; files with nanosecond timestamps (as pandas often writes
+    them, and Spark rejects) are read with those columns as long nanoseconds,
+    which ``conform`` turns into microsecond timestamps."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PARQUET_TYPE_ILLEGAL" not in str(exc) and "NANOS" not in str(exc).upper():
+            raise
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    return spark.read.parquet(path)
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``{tables_dir}/{name}.parquet`` by its declared schema."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+    df = read_parquet(spark, table_path(tables_dir, name))
     if name == "first_use":
         df = normalize_first_use_columns(df)
     return conform(df, SCHEMAS[name], OPTIONAL_COLUMNS.get(name, ()), table=name)
@@ -91,7 +108,7 @@ def read_agent_files(spark: SparkSession, folder: str, agents: list[str], suffix
     for agent in agents:
         path = f"{folder.rstrip('/')}/{agent}_{suffix}.parquet"
         try:
-            df = spark.read.parquet(path)
+            df = read_parquet(spark, path)
         except Exception as exc:  # the reader raises AnalysisException for a missing path
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 log.warning("no %s input for agent %s (%s); skipped", name, agent, path)
