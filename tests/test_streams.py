@@ -39,7 +39,8 @@ def _stream_from(spark, folder, parts, root, make):
 def test_dedup_stream_restarts(spark, sf_dir, delivery_dir, scratch):
     def run(folder):
         from uptake.streaming.activity_streams import dedup_stream
-        return dedup_stream(spark, folder, f"{scratch}/table", f"{scratch}/checkpoint", files_per_batch=1)
+        return dedup_stream(spark, folder, f"{scratch}/table", f"{scratch}/checkpoint", files_per_batch=1,
+                            compact_every=2)
 
     _stream_from(spark, delivery_dir, [1, 2, 3], scratch, run)
     final = _stream_from(spark, delivery_dir, [4, 5, 6], scratch, run)
@@ -47,6 +48,10 @@ def test_dedup_stream_restarts(spark, sf_dir, delivery_dir, scratch):
     assert spark_rows(final) == spark_rows(batch)
     # a rerun with nothing new changes nothing
     assert spark_rows(run(f"{scratch}/in")) == spark_rows(batch)
+    # six batches with compaction every two: three bases, each folding its change sets
+    from uptake.sources.sinks import complete_versions
+    assert sorted(complete_versions(spark, f"{scratch}/table/base")) == [2, 4, 6]
+    assert sorted(complete_versions(spark, f"{scratch}/table/changes")) == [1, 2, 3, 4, 5, 6]
 
 
 def test_detection_streams_restart(spark, sf_dir, delivery_dir, scratch):

@@ -1,13 +1,13 @@
 """Structured Streaming jobs over activity deliveries.
 
-Activity files are read as a file stream. Each micro-batch is folded into
-a keyed table kept as versioned snapshots (``uptake.sources.sinks``):
-batch ``b`` publishes version ``b + 1``. A batch replayed after a stop
-finds its version already committed and is skipped, and the streaming
-checkpoint records which files were consumed, so a restart neither loses
-nor double-counts rows. Late deliveries are always accepted: state is the
-current version per activity_id, so a row that arrives months late still
-replaces or lowers what it should.
+Activity files are read as a file stream. Each micro-batch publishes
+version ``b + 1`` of its outputs as versioned snapshots
+(``uptake.sources.sinks``). A batch replayed after a stop finds its
+version already committed and is skipped, and the streaming checkpoint
+records which files were consumed, so a restart neither loses nor
+double-counts rows. Late deliveries are always accepted: what counts is
+the current version per activity_id, so a row that arrives months late
+still replaces or lowers what it should.
 """
 
 from __future__ import annotations
@@ -46,19 +46,42 @@ def _run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int]
     query.awaitTermination()
 
 
+def current_activity(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:
+    """The current-version table: the latest compacted base plus the change
+    sets written after it (up to version ``upto``), de-duplicated by id."""
+    bases = {v: p for v, p in complete_versions(spark, f"{table_root}/base").items()
+             if upto is None or v <= upto}
+    base_version = max(bases, default=0)
+    changes = [p for v, p in complete_versions(spark, f"{table_root}/changes").items()
+               if v > base_version and (upto is None or v <= upto)]
+    paths = ([bases[base_version]] if bases else []) + changes
+    if not paths:
+        return None
+    return dt.current_versions(spark.read.schema(ACTIVITY).parquet(*paths))
+
+
 def dedup_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
-                 file_glob: str = "activity*.parquet", files_per_batch: int | None = None) -> DataFrame:
-    """Keep the current version of every activity as deliveries stream in; returns the table."""
+                 file_glob: str = "activity*.parquet", files_per_batch: int | None = None,
+                 compact_every: int = 8) -> DataFrame:
+    """Keep the current version of every activity as deliveries stream in; returns the table.
+
+    A batch costs what it brings: its own latest version per id is appended
+    as change set ``batch_id + 1``. Every ``compact_every`` batches the base
+    and the change sets since are folded into a new base, so readers never
+    merge more than that many change sets. Choosing the latest version is
+    order-free, so late or out-of-order deliveries are handled, and a
+    replayed batch finds its versions committed and writes nothing.
+    """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id + 1 in complete_versions(spark, table_root):
-            return
-        fresh = dt.current_versions(batch)
-        prev = _previous(spark, table_root, batch_id)
-        merged = fresh if prev is None else dt.current_versions(prev.unionByName(fresh))
-        write_snapshot(merged, table_root, version=batch_id + 1)
+        version = batch_id + 1
+        if version not in complete_versions(spark, f"{table_root}/changes"):
+            write_snapshot(dt.current_versions(batch), f"{table_root}/changes", version=version)
+        if version % compact_every == 0 and version not in complete_versions(spark, f"{table_root}/base"):
+            write_snapshot(current_activity(spark, table_root, upto=version), f"{table_root}/base",
+                           version=version)
 
     _run(activity_stream(spark, folder, file_glob, files_per_batch), checkpoint, on_batch)
-    current = read_snapshot(spark, table_root, ACTIVITY)
+    current = current_activity(spark, table_root)
     return current if current is not None else spark.createDataFrame([], ACTIVITY)
 
 
