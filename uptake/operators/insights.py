@@ -63,3 +63,52 @@ def detection_rule_hits(detections: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("detections"),
              F.count_if(F.size("rule_ids") == 1).alias("sole_match"))
     )
+
+
+# Star bands of a repository, smallest first.
+STAR_BANDS = [(0, 0, "0"), (1, 9, "1-9"), (10, 99, "10-99"), (100, 999, "100-999")]
+TOP_BAND = (1000, "1000+")
+
+
+def star_band(stars):
+    band = F.when(stars >= TOP_BAND[0], F.lit(TOP_BAND[1]))
+    for lo, hi, label in reversed(STAR_BANDS):
+        band = F.when(stars.between(lo, hi), F.lit(label)).otherwise(band)
+    return F.coalesce(band, F.lit("unknown"))
+
+
+def adoption_by_size(first_use: DataFrame, predictions: DataFrame, repositories: DataFrame) -> DataFrame:
+    """Per agent, sector and star band of the repository (latest crawl; 'unknown'
+    without one): adoption rows and distinct adopting repositories."""
+    fu = (first_use.where(F.col("nwo").isNotNull() & F.col("first_use_date").isNotNull())
+          .groupBy("agent", "nwo").agg(F.count(F.lit(1)).alias("fu_n")))
+    pr = (predictions.where(F.col("nwo").isNotNull() & F.col("predicted_naics").isNotNull())
+          .groupBy("agent", "nwo", F.col("predicted_naics").alias("code"))
+          .agg(F.count(F.lit(1)).alias("pr_n")))
+    stars = latest_crawls(repositories.select("nwo", "stars", "collected_at")).select("nwo", "stars")
+    return (
+        fu.join(pr, ["agent", "nwo"]).join(stars, "nwo", "left")
+        .groupBy("agent", "code", star_band(F.col("stars")).alias("star_band"))
+        .agg(F.sum(F.col("fu_n") * F.col("pr_n")).alias("adoptions"), F.count(F.lit(1)).alias("repos"))
+    )
+
+
+def reviewer_agreement(reviews: DataFrame) -> DataFrame:
+    """Per agent: detections with two or more verdicts, how many got the same
+    verdict every time, and that share (null when none was reviewed twice)."""
+    per_detection = (
+        reviews.where(F.col("is_correct").isNotNull())
+        .groupBy("agent", "activity_id")
+        .agg(F.count(F.lit(1)).alias("verdicts"),
+             (F.min(F.col("is_correct").cast("int")) == F.max(F.col("is_correct").cast("int"))).alias("same"))
+    )
+    agents = reviews.select("agent").distinct()
+    twice = per_detection.where(F.col("verdicts") >= 2).groupBy("agent").agg(
+        F.count(F.lit(1)).alias("reviewed_twice"), F.count_if("same").alias("agreeing"))
+    return (
+        agents.join(twice, "agent", "left")
+        .select("agent", F.coalesce("reviewed_twice", F.lit(0)).alias("reviewed_twice"),
+                F.coalesce("agreeing", F.lit(0)).alias("agreeing"))
+        .withColumn("agreement", F.try_divide(F.col("agreeing").cast("double"),
+                                              F.col("reviewed_twice").cast("double")))
+    )

@@ -26,3 +26,15 @@ def detection_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per attribution rule: detections it takes part in and those it alone explains."""
     rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
     return insights.detection_rule_hits(dt.detect(read_table(spark, tables_dir, "activity"), rules))
+
+
+def adoption_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adoptions per agent, sector and repository star band."""
+    return insights.adoption_by_size(read_table(spark, tables_dir, "first_use"),
+                                     read_table(spark, tables_dir, "predictions"),
+                                     read_table(spark, tables_dir, "repositories"))
+
+
+def reviewer_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per agent: agreement between repeated hand reviews of one detection."""
+    return insights.reviewer_agreement(read_table(spark, tables_dir, "reviews"))
