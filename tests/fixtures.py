@@ -11,7 +11,7 @@ def ts(text):
     return dt.datetime.fromisoformat(text).astimezone(UTC)
 
 
-# One agent, nine repositories: a value on a threshold, a date that is
+# Made up for the tests. One agent, nine repositories: a value on a threshold, a date that is
 # February only in UTC, an empty month, a null sector, a null date, a
 # repository without prediction, one without first use, an unknown code.
 FIRST_USE_ROWS = [

@@ -40,6 +40,7 @@ def test_documents_round_trip(spark, sf_dir, scratch):
 
 
 def test_short_series_is_an_error(spark, scratch):
+    # made up for the test: a document whose series is shorter than its months
     doc = ('{"months": ["2025-01", "2025-02"], "industries": [{"code": "54", "name": "54: x", '
            '"color": "#000000", "values": [1], "monthly": [1]}], "total_repos": 1}')
     spark.createDataFrame([(doc,)], "value string").write.text(f"{scratch}/agent=solo")
@@ -66,6 +67,7 @@ def test_rules_near_misses(spark):
     rules = [det.Rule(1, "lens", "pr", "head_branch", "prefix", "lens/", True, False),
              det.Rule(2, "scribe", "commit", "message", "contains", "Co-Authored-By: Scribe", True, True),
              det.Rule(3, "pilot", "pr", "author", "equals", "pilot-agent[bot]", True, False)]
+    # made up for the test: deliveries with matching and near-miss attribution text
     rows = [
         (1, "o/r", "pr", None, "x", "lens/fix", "m", None),
         (2, "o/r", "pr", None, "x", "fix-lens/blink", "m", None),
@@ -130,6 +132,7 @@ def test_declared_schema_on_read(spark):
 
 def test_legacy_dates(spark):
     from uptake.sources.intake import legacy_first_use_import
+    # made up for the test: date texts in accepted and rejected layouts
     rows = [("a/1", "x", "2025-01-31T23:30:00-05:00"), ("a/2", "x", "2025-01-31 23:30:00"),
             ("a/3", "x", "2025-02-01T00:00:00.1234567Z"), ("a/4", "x", "01/31/2025"),
             ("a/5", "x", ""), ("a/6", "x", None), ("a/7", "x", "2025-02-30T00:00:00Z")]
