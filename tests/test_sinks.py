@@ -34,3 +34,12 @@ def test_first_use_merge_publishes_a_new_version_each_run(spark, sf_dir, scratch
     second = first_use_merge(spark, sf_dir, output_dir=scratch)
     assert sorted(complete_versions(spark, scratch)) == [1, 2]
     assert sorted(first.collect()) == sorted(second.collect())
+
+
+def test_partition_values_keep_their_type(spark, scratch):
+    from uptake.sources.sinks import materialize
+    df = spark.createDataFrame([("o/a", "123", 1)], "nwo string, agent string, n long")
+    out = materialize(df, f"{scratch}/t", partition_by=["agent"])
+    assert out.columns == ["nwo", "agent", "n"]
+    assert out.schema["agent"].dataType.simpleString() == "string"
+    assert out.collect()[0].agent == "123"

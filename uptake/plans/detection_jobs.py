@@ -36,8 +36,7 @@ def first_use_derivation(spark: SparkSession, tables_dir: str, output_dir: str |
                          start: str = dt.COLLECTION_START, end: str = dt.COLLECTION_END) -> DataFrame:
     """Write the derived first-use table, one partition per agent, as a new version."""
     derived = dt.derive_first_use(_detections(spark, tables_dir), start, end)
-    return materialize(derived, output_dir or work_dir(spark, "first_use"), partition_by=["agent"]) \
-        .select("nwo", "agent", "first_use_date")
+    return materialize(derived, output_dir or work_dir(spark, "first_use"), partition_by=["agent"])
 
 
 def detection_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +93,7 @@ def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None
     merged = dt.merge_first_use(read_table(spark, tables_dir, "first_use"),
                                 dt.derive_first_use(_detections(spark, tables_dir)))
     path = write_snapshot(merged, root, partition_by=["agent"])
-    return spark.read.parquet(path).select("nwo", "agent", "first_use_date")
+    return spark.read.schema(merged.schema).parquet(path).select("nwo", "agent", "first_use_date")
 
 
 def build_classifier_text(spark: SparkSession, tables_dir: str) -> DataFrame:

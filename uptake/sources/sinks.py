@@ -86,7 +86,9 @@ def materialize(df: DataFrame, root: str, partition_by: list[str] | None = None)
     executor costs a re-read, not a recomputation of the whole plan.
     """
     path = write_snapshot(df, root, partition_by=partition_by)
-    return df.sparkSession.read.parquet(path)
+    # the declared schema keeps partition values typed as written (an agent
+    # named "123" stays a string) instead of being inferred from folder names
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str, headers: dict[str, str],
