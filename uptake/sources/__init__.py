@@ -1,0 +1 @@
+"""Readers with declared schemas, validated intake and writers."""
