@@ -52,3 +52,17 @@ def test_repeated_rows(spark):
     assert 470 <= same <= 500
     again = sample_rows(df.repartition(7), ["agent"], 500, seed=3)
     assert sorted(again.collect()) == sorted(out.collect())
+
+
+def test_works_without_adaptive_execution(spark):
+    from uptake.functions.quantiles import exact_median
+    df = _units(spark, {"a": 500, "b": 40})
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sampled = sample_units(df, ["g"], ["g", "id"], 30, seed=4).count()
+        rows = sample_rows(df.select("g"), ["g"], 30, seed=4).count()
+        median = {r.g: r.median for r in exact_median(df, ["g"], "id").collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert (sampled, rows) == (60, 60)
+    assert median == {"a": 249.5, "b": 19.5}

@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.functions.sampling import fresh_columns
+
 ACCURACY = 100_000
 BROADCAST_GROUPS = 100_000
 
@@ -40,7 +42,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
         F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
         *extra_aggs,
     ).withColumn("_lo", F.col("_b")[0]).withColumn("_hi", F.col("_b")[1]).drop("_b")
-    brackets = brackets.checkpoint(eager=True)
+    brackets = fresh_columns(brackets.checkpoint(eager=True))
     bounds = brackets.where(F.col("_n") > 0).select(*group_cols, "_n", "_lo", "_hi")
     if bounds.count() <= BROADCAST_GROUPS:
         bounds = F.broadcast(bounds)

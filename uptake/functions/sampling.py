@@ -21,6 +21,15 @@ BROADCAST_GROUPS = 100_000
 _MANTISSA = (1 << 53) - 1
 
 
+def fresh_columns(df: DataFrame) -> DataFrame:
+    """The same columns under new attribute ids.
+
+    A checkpointed table keeps the column ids of the plan it came from, so
+    joining it back to that plan needs fresh ids to keep the two sides apart.
+    """
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
 def uniform_key(seed: int, *cols: Column) -> Column:
     """A double in [0, 1) determined by the seed and the given columns."""
     h = F.xxhash64(F.lit(int(seed)), *cols)
@@ -41,7 +50,7 @@ def smallest_keys_per_group(df: DataFrame, group_cols: list[str], key_col: str,
     threshold = F.lit(1.0)
     for lvl in range(1, MAX_LEVEL + 1):
         threshold = F.when(F.col(f"c{lvl}") >= need, F.lit(2.0 ** -lvl)).otherwise(threshold)
-    cut = stats.select(*group_cols, threshold.alias("_threshold")).checkpoint(eager=True)
+    cut = fresh_columns(stats.select(*group_cols, threshold.alias("_threshold")).checkpoint(eager=True))
     # One row per group. Few groups (the usual case: agents) are broadcast so
     # the rows are filtered where they lie; many groups are joined by shuffle,
     # which then spreads evenly because no group dominates.
