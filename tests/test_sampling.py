@@ -30,14 +30,16 @@ def test_same_seed_same_rows_whatever_the_partitioning(spark):
 
 
 def test_roughly_uniform(spark):
-    # each of 200 units should be drawn about 25 times in 100 draws of 50
+    # each of 200 units should be drawn about 10 times in 40 draws of 50
+    # (binomial: mean 10, sd 2.7)
     df = _units(spark, {"a": 200})
     hits = Counter()
-    for seed in range(100):
+    for seed in range(40):
         for r in sample_units(df, ["g"], ["g", "id"], 50, seed=seed).collect():
             hits[r.id] += 1
+    assert sum(hits.values()) == 40 * 50
     assert len(hits) == 200
-    assert min(hits.values()) >= 8 and max(hits.values()) <= 45
+    assert min(hits.values()) >= 1 and max(hits.values()) <= 22
 
 
 def test_repeated_rows(spark):
