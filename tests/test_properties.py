@@ -217,3 +217,13 @@ def test_nanosecond_timestamps(spark, scratch):
     rows = read_table(spark, scratch, "first_use").orderBy("nwo").collect()
     assert rows[0].first_use_date == dt.datetime(2025, 1, 31, 0, 30, 0, 123456)
     assert rows[1].first_use_date is None
+
+
+def test_downstream_jobs_read_a_written_detections_table(spark, sf_dir, scratch):
+    written = detection_jobs.attribution_detection(spark, sf_dir, output_dir=scratch)
+    from uptake.sources.sinks import latest_version
+    path = latest_version(spark, scratch)[1]
+    assert written.count() > 0
+    for job in [detection_jobs.detection_volume, detection_jobs.monthly_detection_volume,
+                detection_jobs.repository_selection, detection_jobs.first_use_reconciliation]:
+        assert spark_rows(job(spark, sf_dir, detections_path=path)) == spark_rows(job(spark, sf_dir))

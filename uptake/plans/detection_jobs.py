@@ -15,7 +15,14 @@ from uptake.sources.sinks import materialize, write_snapshot
 from uptake.sources.tables import read_table
 
 
-def _detections(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _detections(spark: SparkSession, tables_dir: str, detections_path: str | None = None) -> DataFrame:
+    """Detections from raw activity, or from a table ``attribution_detection`` wrote.
+
+    Reading the written table lets a pipeline match the rules once and feed
+    every downstream report from it.
+    """
+    if detections_path:
+        return spark.read.parquet(detections_path).select(*dt.DETECTION_COLUMNS)
     rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
     return dt.detect(read_table(spark, tables_dir, "activity"), rules)
 
@@ -33,20 +40,22 @@ def attribution_detection(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def first_use_derivation(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
-                         start: str = dt.COLLECTION_START, end: str = dt.COLLECTION_END) -> DataFrame:
+                         start: str = dt.COLLECTION_START, end: str = dt.COLLECTION_END,
+                         detections_path: str | None = None) -> DataFrame:
     """Write the derived first-use table, one partition per agent, as a new version."""
-    derived = dt.derive_first_use(_detections(spark, tables_dir), start, end)
+    derived = dt.derive_first_use(_detections(spark, tables_dir, detections_path), start, end)
     return materialize(derived, output_dir or work_dir(spark, "first_use"), partition_by=["agent"])
 
 
-def detection_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def detection_volume(spark: SparkSession, tables_dir: str, detections_path: str | None = None) -> DataFrame:
     """Per agent: attributed PRs, commits and distinct repositories."""
-    return dt.detection_volume(_detections(spark, tables_dir))
+    return dt.detection_volume(_detections(spark, tables_dir, detections_path))
 
 
-def monthly_detection_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+def monthly_detection_volume(spark: SparkSession, tables_dir: str,
+                             detections_path: str | None = None) -> DataFrame:
     """Per agent, month and kind: detections and distinct repositories."""
-    return dt.monthly_detection_volume(_detections(spark, tables_dir))
+    return dt.monthly_detection_volume(_detections(spark, tables_dir, detections_path))
 
 
 def detection_review_sample(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 20250101,
@@ -64,9 +73,10 @@ def detection_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repository_selection(spark: SparkSession, tables_dir: str,
-                         start: str = dt.SELECTION_START, end: str = dt.COLLECTION_END) -> DataFrame:
+                         start: str = dt.SELECTION_START, end: str = dt.COLLECTION_END,
+                         detections_path: str | None = None) -> DataFrame:
     """Latest metadata of repositories with an attributed commit or PR in the period."""
-    return dt.select_repositories(_detections(spark, tables_dir),
+    return dt.select_repositories(_detections(spark, tables_dir, detections_path),
                                   read_table(spark, tables_dir, "repositories"), start, end)
 
 
@@ -76,13 +86,15 @@ def repository_snapshot_merge(spark: SparkSession, tables_dir: str, output_dir:
     return materialize(latest, output_dir or work_dir(spark, "repositories_current"))
 
 
-def first_use_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def first_use_reconciliation(spark: SparkSession, tables_dir: str,
+                             detections_path: str | None = None) -> DataFrame:
     """Per agent: agreement between the delivered and the derived first-use tables."""
     return dt.reconcile_first_use(read_table(spark, tables_dir, "first_use"),
-                                  dt.derive_first_use(_detections(spark, tables_dir)))
+                                  dt.derive_first_use(_detections(spark, tables_dir, detections_path)))
 
 
-def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                    detections_path: str | None = None) -> DataFrame:
     """Upsert derived first uses into the first-use table and publish the merged version.
 
     The merged table is written as the next snapshot version, which
@@ -91,7 +103,7 @@ def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None
     """
     root = output_dir or work_dir(spark, "first_use_merged")
     merged = dt.merge_first_use(read_table(spark, tables_dir, "first_use"),
-                                dt.derive_first_use(_detections(spark, tables_dir)))
+                                dt.derive_first_use(_detections(spark, tables_dir, detections_path)))
     path = write_snapshot(merged, root, partition_by=["agent"])
     return spark.read.schema(merged.schema).parquet(path).select("nwo", "agent", "first_use_date")
 
