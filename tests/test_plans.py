@@ -3,11 +3,9 @@
 import pytest
 from jobs import job
 
-NAMES = [
-    "cumulative_by_industry", "industry_breakdown", "agent_overview", "attribution_detection",
-    "first_use_derivation", "detection_volume", "classification_metrics", "agent_overlap",
-    "cross_agent_summary", "adoption_growth", "month_industry_pivot", "confidence_stats",
-]
+from uptake.plans.reference_sql import available
+
+NAMES = available()
 
 
 def plan_of(df) -> str:
