@@ -50,9 +50,21 @@ def agent_overview(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     so each input is scanned once.
     """
     fu, pr = keyed_counts(first_use, predictions)
-    counts = counts_from_keyed(fu, pr)
-    pred_rows = pr.groupBy("agent").agg(F.sum("pr_n").alias("prediction_rows"))
-    fu_rows = fu.groupBy("agent").agg(F.sum("fu_n").alias("first_use_rows"))
+    return overview_from_counts(
+        counts_from_keyed(fu, pr),
+        fu.groupBy("agent").agg(F.sum("fu_n").alias("first_use_rows")),
+        pr.groupBy("agent").agg(F.sum("pr_n").alias("prediction_rows")),
+    )
+
+
+def input_row_counts(first_use: DataFrame, predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(agent, first_use_rows) and (agent, prediction_rows); reads only the agent column."""
+    return (first_use.groupBy("agent").agg(F.count(F.lit(1)).alias("first_use_rows")),
+            predictions.groupBy("agent").agg(F.count(F.lit(1)).alias("prediction_rows")))
+
+
+def overview_from_counts(counts: DataFrame, fu_rows: DataFrame, pred_rows: DataFrame) -> DataFrame:
+    """The overview lines from the count table and the per-agent input row counts."""
     merged = counts.groupBy("agent").agg(
         F.sum("n").alias("merged_rows"),
         F.min("month").alias("first_month"),

@@ -74,7 +74,7 @@ def summary_statistics(spark: SparkSession, tables_dir: str, output_dir: str | N
     predictions = read_table(spark, tables_dir, "predictions")
     counts = ad.adoption_counts(first_use, predictions).checkpoint(eager=True)
 
-    overview = rp.agent_overview(first_use, predictions).checkpoint(eager=True)
+    overview = rp.overview_from_counts(counts, *rp.input_row_counts(first_use, predictions))
     write_csv(overview, f"{out}/overview", OVERVIEW_HEADERS, order_by=["agent"])
     write_csv(rp.industry_breakdown(counts), f"{out}/industry_breakdown", BREAKDOWN_HEADERS,
               partition_by="agent", order_by=["rank"])
