@@ -83,18 +83,16 @@ def month_code_grid(counts: DataFrame) -> DataFrame:
     agent's month list, so no join multiplies rows; the running total is a
     window over one series (at most one row per month).
     """
-    series = (
-        dated_coded(counts).groupBy("agent", "code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"))
+    # The agent's month set is a window over its count cells (months x codes
+    # rows), so the plan reads the inputs once and no self-join builds the grid.
+    cells = dated_coded(counts).withColumn(
+        "months", F.collect_set("month").over(Window.partitionBy("agent")))
+    series = cells.groupBy("agent", "code").agg(
+        F.map_from_entries(F.collect_list(F.struct("month", "n"))).alias("by_month"),
+        F.first("months").alias("months"),
     )
-    # The agent's months come from its own series rows (one per code), so
-    # the plan reads the inputs once instead of joining a second branch.
-    per_agent = Window.partitionBy("agent")
-    months = F.array_sort(F.array_distinct(F.flatten(
-        F.collect_list(F.map_keys("by_month")).over(per_agent))))
     grid = (
-        series.withColumn("months", months)
-        .select("agent", "code", "by_month", F.explode("months").alias("month"))
+        series.select("agent", "code", "by_month", F.explode(F.sort_array("months")).alias("month"))
         .select(
             "agent", "month", "code",
             F.coalesce(F.try_element_at("by_month", F.col("month")), F.lit(0)).cast("long").alias("new_repos"),
