@@ -184,12 +184,13 @@ def series_as_of(cumulative: DataFrame, as_of: str) -> DataFrame:
 def dashboard_as_of(cumulative: DataFrame, as_of: str | None = None) -> DataFrame:
     """Headline figures per agent as of a month (default: the agent's last month).
 
-    Windows over the agent's grid rows (months x codes) mark the sector
-    count and the last kept month; one aggregation then reads everything,
-    so the series is computed once.
+    A window over the agent's grid rows marks the last kept month; one
+    aggregation then reads everything, so the series is computed once. The
+    grid holds every code of the agent in every month, so the codes of the
+    kept months are all of the agent's codes.
     """
     per_agent = Window.partitionBy("agent")
-    base = cumulative.withColumn("n_sectors", F.size(F.collect_set("code").over(per_agent)))
+    base = cumulative
     if as_of is not None:
         base = base.where(F.col("month") <= F.lit(as_of))
     base = base.withColumn("last_month", F.max("month").over(per_agent))
@@ -198,7 +199,7 @@ def dashboard_as_of(cumulative: DataFrame, as_of: str | None = None) -> DataFram
         F.min("month").alias("first_month"),
         F.max("last_month").alias("last_month"),
         F.count_distinct("month").cast("int").alias("n_months"),
-        F.max("n_sectors").cast("int").alias("n_sectors"),
+        F.count_distinct("code").cast("int").alias("n_sectors"),
         F.sum(F.when(at_last, F.col("cumulative_repos"))).alias("total_repos"),
         F.min_by(F.when(at_last, F.col("code")),
                  F.when(at_last, F.struct(-F.col("cumulative_repos"), F.col("code")))).alias("top_sector"),
