@@ -43,3 +43,15 @@ def test_partition_values_keep_their_type(spark, scratch):
     assert out.columns == ["nwo", "agent", "n"]
     assert out.schema["agent"].dataType.simpleString() == "string"
     assert out.collect()[0].agent == "123"
+
+
+def test_command_line_lists_every_job():
+    from jobs import MODULES
+
+    from uptake.__main__ import jobs
+    listed = jobs()
+    assert "cumulative_by_industry" in listed and "summary_statistics" in listed
+    assert not any(name.startswith("_") for name in listed)
+    assert "load_adoption_inputs" not in listed
+    assert len(listed) >= 66
+    assert all(any(getattr(m, n, None) is f for m in MODULES) for n, f in listed.items())
