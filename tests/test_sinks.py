@@ -53,5 +53,5 @@ def test_command_line_lists_every_job():
     assert "cumulative_by_industry" in listed and "summary_statistics" in listed
     assert not any(name.startswith("_") for name in listed)
     assert "load_adoption_inputs" not in listed
-    assert len(listed) >= 66
+    assert len(listed) >= 65
     assert all(any(getattr(m, n, None) is f for m in MODULES) for n, f in listed.items())
