@@ -38,3 +38,28 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert all("repo_description" not in s and "confidence" not in s for s in schemas)
     schemas = scan_schemas(job("detection_precision")(spark, sf_dir))
     assert schemas == [{"agent", "is_correct"}]
+
+
+def _partial_before_exchange(df, function: str) -> bool:
+    """True when the physical plan combines ``function`` map-side before a shuffle."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # the tree prints top-down: final aggregate, then the exchange, then the partial step
+    return "Exchange" in plan and plan.find(f"partial_{function}", plan.find("Exchange")) > 0
+
+
+def test_hot_groups_combine_map_side(spark, sf_dir):
+    from uptake.operators import adoption as ad
+    from uptake.operators import detection as dt
+    from uptake.sources.tables import read_table
+    activity = read_table(spark, sf_dir, "activity")
+    fu, pr = read_table(spark, sf_dir, "first_use"), read_table(spark, sf_dir, "predictions")
+    # copies of one delivery collapse before the de-duplicating shuffle
+    assert _partial_before_exchange(dt.current_versions(activity), "max_by")
+    # repeated keys are counted before the adoption join
+    assert _partial_before_exchange(ad.keyed_counts(fu, pr)[0], "count")
+    # the earliest date of a hot repository is reduced per task
+    detections = dt.detect(activity, dt.load_rules(read_table(spark, sf_dir, "detection_rules")))
+    assert _partial_before_exchange(dt.derive_first_use(detections), "min")
+    # identical rows of a sampled band are counted before anything else
+    distinct = pr.select("agent", "predicted_naics").groupBy("agent", "predicted_naics").count()
+    assert _partial_before_exchange(distinct, "count")
