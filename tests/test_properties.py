@@ -227,3 +227,13 @@ def test_downstream_jobs_read_a_written_detections_table(spark, sf_dir, scratch)
     for job in [detection_jobs.detection_volume, detection_jobs.monthly_detection_volume,
                 detection_jobs.repository_selection, detection_jobs.first_use_reconciliation]:
         assert spark_rows(job(spark, sf_dir, detections_path=path)) == spark_rows(job(spark, sf_dir))
+
+
+def test_cross_agent_summary_without_adoptions(spark):
+    from fixtures import FIRST_USE_ROWS, PREDICTION_ROWS
+    from uptake.operators import reports as rp
+    from uptake.sources.schemas import FIRST_USE
+    fu = spark.createDataFrame(FIRST_USE_ROWS, FIRST_USE).where("agent = 'nobody'")
+    pr = spark.createDataFrame(PREDICTION_ROWS, PREDICTIONS)
+    rows = rp.cross_agent_summary(ad.adopter_pairs(fu, pr)).collect()
+    assert [tuple(r) for r in rows] == [("ALL", 0, 0, 0)]

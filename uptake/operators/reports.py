@@ -310,8 +310,10 @@ def cross_agent_summary(pairs: DataFrame) -> DataFrame:
     return per_agent.select(
         "agent", "distinct_repos", F.col("distinct_repos").alias("summed_repos"), "adoption_rows",
     ).unionByName(all_row.select(
-        F.lit("ALL").alias("agent"), F.col("distinct_repos").cast("long").alias("distinct_repos"),
-        F.col("summed_repos").cast("long").alias("summed_repos"), "adoption_rows"))
+        F.lit("ALL").alias("agent"),
+        F.coalesce(F.col("distinct_repos"), F.lit(0)).cast("long").alias("distinct_repos"),
+        F.coalesce(F.col("summed_repos"), F.lit(0)).cast("long").alias("summed_repos"),
+        F.coalesce(F.col("adoption_rows"), F.lit(0)).cast("long").alias("adoption_rows")))
 
 
 def unordered_pairs(arr):
