@@ -69,6 +69,11 @@ def industry_classification(spark: SparkSession, tables_dir: str, output_dir: st
     texts = dt.classifier_text(dt.latest_crawls(read_table(spark, tables_dir, "repositories")))
     split = md.holdout_split(read_table(spark, tables_dir, "verified_labels"), seed=seed)
     texts = texts.checkpoint(eager=True)
+    if split.where("split = 'train'").join(texts, "nwo", "left_semi").limit(1).count() == 0:
+        if texts.limit(1).count() == 0:
+            return spark.createDataFrame([], "nwo STRING, predicted_naics STRING, confidence DOUBLE, "
+                                             "needs_review BOOLEAN")
+        raise ValueError("no labelled repository in the train split; the classifier cannot be fitted")
     model = md.fit_classifier(texts, split)
     model.write().save(f"{out}/model")
     saved = PipelineModel.load(f"{out}/model")

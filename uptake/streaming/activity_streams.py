@@ -22,6 +22,12 @@ from uptake.sources.schemas import ACTIVITY
 from uptake.sources.sinks import complete_versions, read_snapshot, write_snapshot
 
 
+STATE_SCHEMA = (
+    "activity_id BIGINT, ingested_at TIMESTAMP, hit STRUCT<nwo: STRING, kind: STRING, ts: TIMESTAMP, "
+    "m: ARRAY<STRUCT<agent: STRING, rule_ids: ARRAY<BIGINT>, counts_for_first_use: BOOLEAN>>>"
+)
+
+
 def activity_stream(spark: SparkSession, folder: str, file_glob: str = "activity*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
     """Activity files under ``folder`` as a stream, by the declared schema."""
@@ -138,7 +144,13 @@ def detection_state_stream(spark: SparkSession, folder: str, rules: list[dt.Rule
             write_snapshot(build(detections), f"{base}/{name}", version=version)
 
     _run(activity_stream(spark, folder, file_glob, files_per_batch), checkpoint, on_batch)
-    return {name: read_snapshot(spark, f"{base}/{name}") for name in outputs}
+    # before any batch has run, each output is its job applied to no detections
+    no_detections = _current_detection_rows(spark.createDataFrame([], STATE_SCHEMA))
+    out = {}
+    for name, build in outputs.items():
+        table = read_snapshot(spark, f"{base}/{name}")
+        out[name] = table if table is not None else build(no_detections)
+    return out
 
 
 def detection_volume_stream(spark: SparkSession, folder: str, rules: list[dt.Rule], root: str,
