@@ -85,3 +85,27 @@ def test_nan_is_missing(spark):
     row = rp.confidence_stats(df).collect()[0]
     assert (row.mean_confidence, row.max_confidence, row.above_09) == (0.95, 0.95, 1)
     assert row.std_confidence is None
+
+
+def test_repeated_keys_multiply(spark):
+    from fixtures import ts
+
+    from uptake.sources.schemas import FIRST_USE, PREDICTIONS
+    fu = spark.createDataFrame([("r/1", "x", ts("2025-03-01T00:00:00+00:00"))] * 2, FIRST_USE)
+    pr = spark.createDataFrame([("r/1", "x", "54", 0.9, None, None), ("r/1", "x", "54", 0.6, None, None)],
+                               PREDICTIONS)
+    assert ad.join_adoptions(fu, pr).count() == 4
+    row = ad.cumulative_by_industry(fu, pr).collect()[0]
+    assert (row.month, row.code, row.new_repos, row.cumulative_repos) == ("2025-03", "54", 4, 4)
+
+
+def test_printed_numbers_round_as_reported(spark):
+    from pyspark.sql import functions as F
+
+    from uptake.functions.timefmt import abbreviate_count, percent_1dp
+    df = spark.createDataFrame([(1, 16), (1, 3), (2, 3), (1, 8)], "a long, b long")
+    assert [r.p for r in df.select(percent_1dp(F.col("a"), F.col("b")).alias("p")).collect()] == \
+        ["6.2%", "33.3%", "66.7%", "12.5%"]
+    counts = spark.createDataFrame([(n,) for n in [999, 1000, 1250, 1150, 391492, 1_000_000, 2_345_678]], "n long")
+    assert [r.s for r in counts.select(abbreviate_count(F.col("n")).alias("s")).collect()] == \
+        ["999", "1.0K", "1.3K", "1.2K", "391.5K", "1.0M", "2.3M"]
