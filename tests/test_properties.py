@@ -237,3 +237,17 @@ def test_cross_agent_summary_without_adoptions(spark):
     pr = spark.createDataFrame(PREDICTION_ROWS, PREDICTIONS)
     rows = rp.cross_agent_summary(ad.adopter_pairs(fu, pr)).collect()
     assert [tuple(r) for r in rows] == [("ALL", 0, 0, 0)]
+
+
+def test_exact_median_narrows_wide_brackets(spark):
+    import random
+    import statistics
+
+    from uptake.functions.quantiles import exact_median
+    rng = random.Random(8)
+    rows = [("a", rng.random()) for _ in range(3000)] + [("b", float(rng.randint(0, 5))) for _ in range(2001)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    # a coarse bracket and a tiny window force the histogram rounds
+    got = {r.g: r.median for r in exact_median(df, ["g"], "v", accuracy=20, max_window=10, bins=16).collect()}
+    for g in ["a", "b"]:
+        assert got[g] == pytest.approx(statistics.median([v for k, v in rows if k == g]))

@@ -12,7 +12,9 @@ median is found in two cheap passes instead:
    running counts locate the middle ranks exactly.
 
 Both passes are partial aggregations; the bracket table has one row per
-group and is broadcast only when it is small.
+group and is broadcast only when it is small. Should a bracket still hold
+more than ``max_window`` distinct values (around 1e11 values per group),
+rounds of equal-width value histograms inside it narrow it first.
 """
 
 from __future__ import annotations
@@ -24,10 +26,45 @@ from uptake.functions.sampling import fresh_columns
 
 ACCURACY = 100_000
 BROADCAST_GROUPS = 100_000
+# distinct values one task may rank for one group before the bracket is narrowed further
+MAX_WINDOW = 5_000_000
+
+
+def _narrow(vals: DataFrame, bounds: DataFrame, group_cols: list[str], bins: int) -> DataFrame:
+    """One refinement round: split each group's bracket into equal-width bins,
+    count rows per bin, and keep the bins holding the two middle ranks.
+
+    The new bracket ends are the smallest and largest values actually in
+    those bins, so no rounding of bin edges can drop a value.
+    """
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    width = hi - lo
+    b = F.when(width > 0, F.least(F.floor((v - lo) / width * bins).cast("long"), F.lit(bins - 1))).otherwise(0)
+    tagged = vals.join(bounds, group_cols)
+    below = tagged.groupBy(*group_cols).agg(F.count_if(v < lo).alias("_below"))
+    hist = (
+        tagged.where((v >= lo) & (v <= hi))
+        .groupBy(*group_cols, b.alias("_bin"))
+        .agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_bmin"), F.max(v).alias("_bmax"),
+             F.first("_n").alias("_n"))
+    )
+    running = Window.partitionBy(*group_cols).orderBy("_bin").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    ranked = (hist.join(below, group_cols)
+              .withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+              .withColumn("_from", F.col("_upto") - F.col("_c") + 1))
+    r1 = F.floor((F.col("_n") + 1) / 2)
+    r2 = F.floor(F.col("_n") / 2) + 1
+    return ranked.groupBy(*group_cols).agg(
+        F.first("_n").alias("_n"),
+        F.min(F.when((F.col("_from") <= r1) & (r1 <= F.col("_upto")), F.col("_bmin"))).alias("_lo"),
+        F.max(F.when((F.col("_from") <= r2) & (r2 <= F.col("_upto")), F.col("_bmax"))).alias("_hi"),
+    )
 
 
 def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
-                 accuracy: int = ACCURACY, extra_aggs: tuple = ()) -> DataFrame:
+                 accuracy: int = ACCURACY, extra_aggs: tuple = (), max_window: int = MAX_WINDOW,
+                 bins: int = 4096, max_rounds: int = 8) -> DataFrame:
     """(group_cols..., *extra_aggs, median) over the non-null values of ``value_col``.
 
     For an even count the median is the mean of the two middle values; a
@@ -46,14 +83,29 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
     bounds = brackets.where(F.col("_n") > 0).select(*group_cols, "_n", "_lo", "_hi")
     if bounds.count() <= BROADCAST_GROUPS:
         bounds = F.broadcast(bounds)
-    vals = df.where(v.isNotNull()).select(*group_cols, v.alias("_v")).join(bounds, group_cols)
-    # one pass: rows below the bracket share the null key, rows inside keep their value
-    key = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
-    counted = (
-        vals.where(F.col("_v") <= F.col("_hi"))
-        .groupBy(*group_cols, key.alias("_k"))
-        .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-    )
+    raw = df.where(v.isNotNull()).select(*group_cols, v.alias("_v"))
+
+    def count_inside(bounds: DataFrame) -> DataFrame:
+        # one pass: rows below the bracket share the null key, rows inside keep
+        # their value; the result (about 4n / accuracy rows) is checkpointed so
+        # the size check and the ranking below both read it without a rescan
+        key = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
+        return (
+            raw.join(bounds, group_cols).where(F.col("_v") <= F.col("_hi"))
+            .groupBy(*group_cols, key.alias("_k"))
+            .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
+        ).checkpoint(eager=True)
+
+    counted = count_inside(bounds)
+    for _ in range(max_rounds):
+        widest = counted.where(F.col("_k").isNotNull()).groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+        if widest is None or widest <= max_window:
+            break
+        # a bracket still too wide for one task: narrow it by a value histogram
+        bounds = fresh_columns(_narrow(raw, bounds, group_cols, bins).checkpoint(eager=True))
+        if bounds.count() <= BROADCAST_GROUPS:
+            bounds = F.broadcast(bounds)
+        counted = count_inside(bounds)
     per_group = Window.partitionBy(*group_cols)
     running = per_group.orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     below = F.sum(F.when(F.col("_k").isNull(), F.col("_c")).otherwise(F.lit(0))).over(per_group)
