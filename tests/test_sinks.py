@@ -55,3 +55,16 @@ def test_command_line_lists_every_job():
     assert "load_adoption_inputs" not in listed
     assert len(listed) >= 65
     assert all(any(getattr(m, n, None) is f for m in MODULES) for n, f in listed.items())
+
+
+def test_command_line_runs_a_job(small_dir):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+    root = Path(__file__).resolve().parents[1]
+    env = {**os.environ, "PYTHONPATH": str(root)}
+    done = subprocess.run([sys.executable, "-m", "uptake", "--list"], cwd=root, env=env,
+                          capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0
+    assert "cumulative_by_industry" in done.stdout
