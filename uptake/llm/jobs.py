@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import chat_format, near_duplicates, packing, token_files, tokens, url_filter
+from uptake.llm import (
+    chat_format,
+    decontamination,
+    line_dedup,
+    near_duplicates,
+    packing,
+    text_quality,
+    token_files,
+    tokens,
+    url_filter,
+)
 from uptake.session import work_dir
 
 
@@ -66,3 +76,21 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: shingles of three words, at most three bits apart."""
     return near_duplicates.near_duplicate_groups(table(spark, tables_dir, "documents"), words=3, distance=3)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts, repetition and distance from ordinary prose of every document, with the verdict."""
+    judged = text_quality.judge_documents(table(spark, tables_dir, "documents"), ["doc_id"])
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "char_distance", "word_distance")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every benchmark item found in a document, with the place and similarity of the passage."""
+    return decontamination.contaminated_passages(
+        table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that stand earlier in the corpus."""
+    return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents")).select("doc_id", "text", "n_deleted")
