@@ -30,8 +30,9 @@ BLOCK_BYTES = 4 * 1024 * 1024
 
 def _train(docs: DataFrame, tokenizer_path: str, width: str, end_id: int) -> bytes:
     """A dictionary from a bounded sample of short documents, the ones that need it."""
-    short = docs.where(F.length("text").between(1, SAMPLE_CHARS))
-    sample = short.orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS).select("text").collect()
+    every = max(1, docs.count() // SAMPLE_DOCS)
+    drawn = docs.where((F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0) & F.length("text").between(1, SAMPLE_CHARS))
+    sample = drawn.select("text").limit(SAMPLE_DOCS).collect()
     encoder = word_encoder(tokenizer_path)
     arrays = [_stored(encoder.ids(row.text), width, end_id) for row in sample]
     try:
@@ -117,13 +118,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     def documents(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                unpack, begin, start = opened(row["dictionary"]), 0, row["before"] + row["start"]
-                for doc_id, count, end in zip(row["ids"], row["counts"], row["ends"]):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id], pa.int64()), pa.array([start], pa.int64()), pa.array([count], pa.int64()),
-                         pa.array([unpack(row["frames"][begin:end])], pa.binary())],
-                        ["doc_id", "start", "n_tokens", "ids"])
-                    begin, start = end, start + count
+                unpack, frames, ends = opened(row["dictionary"]), row["frames"], row["ends"]
+                starts = np.cumsum([row["before"] + row["start"], *row["counts"][:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(row["ids"], pa.int64()), pa.array(starts), pa.array(row["counts"], pa.int64()),
+                     pa.array([unpack(frames[a:b]) for a, b in zip([0, *ends], ends)], pa.binary())],
+                    ["doc_id", "start", "n_tokens", "ids"])
 
     files = spark.read.parquet(f"{path}/files")  # a row for each file written
     return spark.read.parquet(f"{path}/blocks").join(F.broadcast(files), "file").mapInArrow(

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words a worker learns before the older half of its table goes (about 150 MB in all).
-MAX_WORDS = 350_000
+#: Words a worker learns before the older half of its table goes (about 250 MB in all).
+MAX_WORDS = 600_000
 #: Marks words whose ids depend on their neighbours.
 _NEEDS_CONTEXT = b"?"
 
