@@ -84,9 +84,10 @@ def _grouped(alike: np.ndarray, parts: int) -> list[list[int]]:
 
 def plan_parts(n: int, together: np.ndarray, distance: int) -> list[tuple[list[int], int]]:
     """Bits and threshold of each part to probe, by dynamic programming on the expected work."""
-    share = np.diag(together) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(together) / n
     spread = np.sqrt(np.outer(share * (1 - share), share * (1 - share)))
-    alike = np.abs(together / max(n, 1) - np.outer(share, share)) / np.maximum(spread, 1e-9)
+    alike = np.abs(together / n - np.outer(share, share)) / np.maximum(spread, 1e-9)
     np.fill_diagonal(alike, 0)
     differ = 2 * share * (1 - share)
     plans = []

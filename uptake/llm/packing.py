@@ -36,6 +36,8 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = 2048, end
                 ids = encoder.ids(text.as_py()) + end
                 cuts = [0, *range((len(ids) // 4 - 1) % size + 1, len(ids) // 4 + 1, size)]
                 rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+            if not rows:
+                continue
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)
 

@@ -46,7 +46,7 @@ def _stored(ids: bytes, width: str, end_id: int) -> bytes:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0) -> None:
-    """Encode every whole text, append ``end_id`` to each document and write the ids to ``path``.
+    """Encode every whole text, append ``end_id`` to each document and write the ids to ``path``, a new folder.
 
     Null texts count as empty. Rows with equal ids follow each other in any order, null ids come
     first, and other columns are not stored.
@@ -88,14 +88,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         blocks, "file int, start long, ids array<long>, counts array<long>, ends array<long>, "
                 "frames binary, dictionary string")
     # the frames are compressed already
-    written.write.mode("overwrite").option("compression", "uncompressed").parquet(f"{path}/blocks")
+    written.write.option("compression", "uncompressed").parquet(f"{path}/blocks")
     spark = docs.sparkSession
     sizes = spark.read.parquet(f"{path}/blocks").groupBy("file").agg(
         F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, n: a + n)).alias("n"))
     before = F.coalesce(F.sum("n").over(W.orderBy("file").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
-    sizes.select("file", before.alias("before")).coalesce(1).write.mode("overwrite").parquet(f"{path}/files")
+    sizes.select("file", before.alias("before")).coalesce(1).write.parquet(f"{path}/files")
     spark.createDataFrame([(digest, bytearray(dictionary), width)], "hash string, dictionary binary, width string") \
-        .coalesce(1).write.mode("overwrite").parquet(f"{path}/dictionary")
+        .coalesce(1).write.parquet(f"{path}/dictionary")
 
 
 def _decompressor(spark: SparkSession, path: str):
