@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.session import checkpointed
+
 from uptake.functions.sampling import fresh_columns
 
 ACCURACY = 100_000
@@ -79,7 +81,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
         F.percentile_approx(v, [max(0.0, 0.5 - eps), min(1.0, 0.5 + eps)], accuracy).alias("_b"),
         *extra_aggs,
     ).withColumn("_lo", F.col("_b")[0]).withColumn("_hi", F.col("_b")[1]).drop("_b")
-    brackets = fresh_columns(brackets.checkpoint(eager=True))
+    brackets = fresh_columns(checkpointed(brackets))
     bounds = brackets.where(F.col("_n") > 0).select(*group_cols, "_n", "_lo", "_hi")
     if bounds.count() <= BROADCAST_GROUPS:
         bounds = F.broadcast(bounds)
@@ -90,11 +92,11 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
         # their value; the result (about 4n / accuracy rows) is checkpointed so
         # the size check and the ranking below both read it without a rescan
         key = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
-        return (
+        return checkpointed(
             raw.join(bounds, group_cols).where(F.col("_v") <= F.col("_hi"))
             .groupBy(*group_cols, key.alias("_k"))
             .agg(F.count(F.lit(1)).alias("_c"), F.first("_n").alias("_n"))
-        ).checkpoint(eager=True)
+        )
 
     counted = count_inside(bounds)
     for _ in range(max_rounds):
@@ -102,7 +104,7 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
         if widest is None or widest <= max_window:
             break
         # a bracket still too wide for one task: narrow it by a value histogram
-        bounds = fresh_columns(_narrow(raw, bounds, group_cols, bins).checkpoint(eager=True))
+        bounds = fresh_columns(checkpointed(_narrow(raw, bounds, group_cols, bins)))
         if bounds.count() <= BROADCAST_GROUPS:
             bounds = F.broadcast(bounds)
         counted = count_inside(bounds)

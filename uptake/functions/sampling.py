@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from uptake.session import checkpointed
+
 MAX_LEVEL = 60
 BROADCAST_GROUPS = 100_000
 _MANTISSA = (1 << 53) - 1
@@ -50,7 +52,7 @@ def smallest_keys_per_group(df: DataFrame, group_cols: list[str], key_col: str,
     threshold = F.lit(1.0)
     for lvl in range(1, MAX_LEVEL + 1):
         threshold = F.when(F.col(f"c{lvl}") >= need, F.lit(2.0 ** -lvl)).otherwise(threshold)
-    cut = fresh_columns(stats.select(*group_cols, threshold.alias("_threshold")).checkpoint(eager=True))
+    cut = fresh_columns(checkpointed(stats.select(*group_cols, threshold.alias("_threshold"))))
     # One row per group. Few groups (the usual case: agents) are broadcast so
     # the rows are filtered where they lie; many groups are joined by shuffle,
     # which then spreads evenly because no group dominates.

@@ -13,7 +13,7 @@ WS = r"[\p{IsWhite_Space}\x{1C}-\x{1F}]"
 
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind; null stays null."""
-    return F.regexp_replace(c, rf"^{WS}+|{WS}+$", "")
+    return F.regexp_replace(c, rf"^{WS}+|(?<!{WS}){WS}+$", "")
 
 
 def tokens(c: Column) -> Column:

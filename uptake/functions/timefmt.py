@@ -14,7 +14,9 @@ def utc_date(ts: Column) -> Column:
     Working from the instant keeps the result independent of
     ``spark.sql.session.timeZone``.
     """
-    days = F.floor(F.unix_micros(ts) / F.lit(float(MICROS_PER_DAY))).cast("int")
+    micros = F.unix_micros(ts)
+    # whole days only are divided, so that the last microsecond of a far day doesn't round up
+    days = F.round((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / F.lit(float(MICROS_PER_DAY))).cast("int")
     return F.date_from_unix_date(days)
 
 

@@ -21,10 +21,6 @@ from uptake.functions.sampling import sample_units
 from uptake.functions.text import strip_ws, tokens
 from uptake.functions.timefmt import utc_month, utc_timestamp
 
-# A rules table is configuration; compiling it into one projection is only
-# sensible for a bounded number of rules.
-MAX_RULES = 5_000
-
 FIELDS = ("message", "author", "head_branch")
 MATCHES = ("contains", "equals", "prefix")
 
@@ -48,12 +44,9 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list[Rule]:
-    """Read the rules table (bounded by MAX_RULES) into rule records."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} attribution rules; split the rules table")
+    """Read the rules table (configuration of fixed size) into rule records."""
     out = []
-    for r in rows:
+    for r in rules.collect():
         if r["field"] not in FIELDS or r["match"] not in MATCHES:
             raise ValueError(f"rule {r['rule_id']}: unsupported field/match {r['field']}/{r['match']}")
         out.append(Rule(int(r["rule_id"]), r["agent"], r["kind"], r["field"], r["match"],
@@ -227,7 +220,8 @@ def select_repositories(detections: DataFrame, repositories: DataFrame,
     # distinct first: a repository with a tenth of all activity becomes one
     # row per task before the shuffle instead of a hot partition
     hit = detections.where(F.col("nwo").isNotNull() & in_period(F.col("ts"), start, end)).select("nwo").distinct()
-    return latest_crawls(repositories).join(hit, "nwo", "left_semi")
+    # unselected repositories leave before their READMEs are sorted and shuffled
+    return latest_crawls(repositories.join(hit, "nwo", "left_semi"))
 
 
 def delivered_first_use(first_use: DataFrame) -> DataFrame:
@@ -263,11 +257,11 @@ def reconcile_first_use(first_use: DataFrame, derived: DataFrame) -> DataFrame:
     )
 
 
-def classifier_text(latest: DataFrame, readme_tokens: int = 512) -> DataFrame:
+def classifier_text(latest: DataFrame, readme_tokens: int = 512, also: tuple[str, ...] = ()) -> DataFrame:
     """(nwo, text): description, distinct topics and the first README tokens, space-joined.
 
     The README is split into white-space tokens over its whole length and
-    the first ``readme_tokens`` are kept.
+    the first ``readme_tokens`` are kept. Columns named in ``also`` come along.
     """
     desc = strip_ws(F.col("repo_description"))
     desc = F.when(desc != "", desc)
@@ -276,4 +270,11 @@ def classifier_text(latest: DataFrame, readme_tokens: int = 512) -> DataFrame:
     readme = F.when(F.col("readme").isNotNull(),
                     F.array_join(F.slice(tokens(F.col("readme")), 1, readme_tokens), " "))
     readme = F.when(readme != "", readme)
-    return latest.select("nwo", F.concat_ws(" ", desc, topics, readme).alias("text"))
+    return latest.select("nwo", F.concat_ws(" ", desc, topics, readme).alias("text"), *also)
+
+
+def latest_classifier_text(repositories: DataFrame, readme_tokens: int = 512) -> DataFrame:
+    """(nwo, text) of each repository's latest crawl. Texts are built first, so that no whole README
+    is sorted or shuffled."""
+    texts = classifier_text(repositories, readme_tokens, also=("collected_at",))
+    return texts.groupBy("nwo").agg(F.max_by("text", "collected_at").alias("text"))

@@ -130,8 +130,10 @@ def fit_calibration(pairs: DataFrame) -> IsotonicRegressionModel:
     prediction interpolates linearly between fitted points and clamps
     beyond them.
     """
-    train = pairs.select(F.col("confidence").alias("features"),
-                         F.col("correct").cast("double").alias("label"), F.col("w").cast("double").alias("w"))
+    right = F.sum(F.when(F.col("correct"), F.col("w")).otherwise(0))
+    # one weighted mean per confidence gives the same fit as all its pairs
+    train = pairs.groupBy(F.col("confidence").alias("features")).agg(
+        (right / F.sum("w")).alias("label"), F.sum("w").cast("double").alias("w"))
     return IsotonicRegression(isotonic=True, featuresCol="features", labelCol="label",
                               weightCol="w").fit(train)
 

@@ -55,14 +55,15 @@ def first_use_lag(first_use: DataFrame, repositories: DataFrame) -> DataFrame:
                       "share_within_30_days")
 
 
-def detection_rule_hits(detections: DataFrame) -> DataFrame:
-    """Per rule: detections it is part of, and those where it is its agent's only match."""
-    return (
+def detection_rule_hits(detections: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule: detections it is part of, and those where it is its agent's only match; 0 if none."""
+    hits = (
         detections.select("agent", "rule_ids", F.explode("rule_ids").alias("rule_id"))
         .groupBy("rule_id", "agent")
         .agg(F.count(F.lit(1)).alias("detections"),
              F.count_if(F.size("rule_ids") == 1).alias("sole_match"))
     )
+    return rules.select("rule_id", "agent").join(hits, ["rule_id", "agent"], "left").fillna(0, ["detections", "sole_match"])
 
 
 # Star bands of a repository, smallest first.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from uptake.operators import detection as dt
 from uptake.session import work_dir
-from uptake.sources.sinks import materialize, write_snapshot
+from uptake.sources.sinks import read_snapshot, materialize, write_snapshot
 from uptake.sources.tables import read_table
 
 
@@ -102,7 +102,11 @@ def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None
     stop recomputes the same rows.
     """
     root = output_dir or work_dir(spark, "first_use_merged")
-    merged = dt.merge_first_use(read_table(spark, tables_dir, "first_use"),
+    existing = read_table(spark, tables_dir, "first_use").select("nwo", "agent", "first_use_date")
+    published = read_snapshot(spark, root, existing.schema)
+    if published is not None:  # keys that an earlier run merged stay
+        existing = existing.unionByName(published.select(*existing.columns))
+    merged = dt.merge_first_use(existing,
                                 dt.derive_first_use(_detections(spark, tables_dir, detections_path)))
     path = write_snapshot(merged, root, partition_by=["agent"])
     return spark.read.schema(merged.schema).parquet(path).select("nwo", "agent", "first_use_date")
@@ -110,4 +114,4 @@ def first_use_merge(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def build_classifier_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each repository's classifier input text (description, topics, README head)."""
-    return dt.classifier_text(dt.latest_crawls(read_table(spark, tables_dir, "repositories")))
+    return dt.latest_classifier_text(read_table(spark, tables_dir, "repositories"))

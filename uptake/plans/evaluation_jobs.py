@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from uptake.operators import detection as dt
 from uptake.operators import evaluation as ev
 from uptake.operators import modeling as md
-from uptake.session import work_dir
-from uptake.sources.sinks import materialize, write_csv, write_snapshot
+from uptake.session import checkpointed, work_dir
+from uptake.sources.sinks import free_path, materialize, write_csv, write_snapshot
 from uptake.sources.tables import read_table
 
 
@@ -49,8 +49,9 @@ def confidence_calibration(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or work_dir(spark, "confidence_calibration")
     predictions = read_table(spark, tables_dir, "predictions")
     model = ev.fit_calibration(ev.calibration_pairs(predictions, read_table(spark, tables_dir, "verified_labels")))
-    model.write().save(f"{out}/model")
-    saved = IsotonicRegressionModel.load(f"{out}/model")
+    path = free_path(spark, f"{out}/model")
+    model.write().save(path)
+    saved = IsotonicRegressionModel.load(path)
     return materialize(ev.apply_calibration(saved, predictions), f"{out}/calibrated")
 
 
@@ -66,17 +67,18 @@ def industry_classification(spark: SparkSession, tables_dir: str, output_dir: st
     prediction with confidence for every repository."""
     from pyspark.ml import PipelineModel
     out = output_dir or work_dir(spark, "industry_classification")
-    texts = dt.classifier_text(dt.latest_crawls(read_table(spark, tables_dir, "repositories")))
+    texts = dt.latest_classifier_text(read_table(spark, tables_dir, "repositories"))
     split = md.holdout_split(read_table(spark, tables_dir, "verified_labels"), seed=seed)
-    texts = texts.checkpoint(eager=True)
+    texts = checkpointed(texts)
     if split.where("split = 'train'").join(texts, "nwo", "left_semi").limit(1).count() == 0:
         if texts.limit(1).count() == 0:
             return spark.createDataFrame([], "nwo STRING, predicted_naics STRING, confidence DOUBLE, "
                                              "needs_review BOOLEAN")
         raise ValueError("no labelled repository in the train split; the classifier cannot be fitted")
     model = md.fit_classifier(texts, split)
-    model.write().save(f"{out}/model")
-    saved = PipelineModel.load(f"{out}/model")
+    path = free_path(spark, f"{out}/model")
+    model.write().save(path)
+    saved = PipelineModel.load(path)
     return materialize(md.score_repositories(saved, texts), f"{out}/predictions")
 
 
@@ -98,7 +100,7 @@ def review_band_export(spark: SparkSession, tables_dir: str, n: int = 1000, seed
     band = read_table(spark, tables_dir, "predictions").where(
         c.isNotNull() & ~F.isnan(c) & (c >= F.lit(lo)) & (c <= F.lit(hi))
     ).select("nwo", "agent", "predicted_naics", "confidence", "repo_description")
-    sample = sample_rows(band, ["agent"], n, seed).checkpoint(eager=True)
+    sample = checkpointed(sample_rows(band, ["agent"], n, seed))
     write_csv(sample, f"{out}/sample", {c: c for c in sample.columns}, partition_by=None,
               order_by=["agent", "nwo"])
     return sample

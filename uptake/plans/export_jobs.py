@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators import adoption as ad
 from uptake.operators import reports as rp
-from uptake.session import work_dir
+from uptake.session import checkpointed, work_dir
 from uptake.sources.documents import read_cumulative_documents, write_cumulative_documents
 from uptake.sources.intake import legacy_first_use_import as split_legacy
 from uptake.sources.intake import predictions_intake as split_predictions
@@ -72,7 +72,7 @@ def summary_statistics(spark: SparkSession, tables_dir: str, output_dir: str | N
     out = output_dir or work_dir(spark, "summary_statistics")
     first_use = read_table(spark, tables_dir, "first_use")
     predictions = read_table(spark, tables_dir, "predictions")
-    counts = ad.adoption_counts(first_use, predictions).checkpoint(eager=True)
+    counts = checkpointed(ad.adoption_counts(first_use, predictions))
 
     overview = rp.overview_from_counts(counts, *rp.input_row_counts(first_use, predictions))
     write_csv(overview, f"{out}/overview", OVERVIEW_HEADERS, order_by=["agent"])

@@ -24,8 +24,9 @@ def first_use_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def detection_rule_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per attribution rule: detections it takes part in and those it alone explains."""
-    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
-    return insights.detection_rule_hits(dt.detect(read_table(spark, tables_dir, "activity"), rules))
+    rules = read_table(spark, tables_dir, "detection_rules")
+    found = dt.detect(read_table(spark, tables_dir, "activity"), dt.load_rules(rules))
+    return insights.detection_rule_hits(found, rules)
 
 
 def adoption_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ detections AS (
            bool_or(counts_for_first_use) AS counts_for_first_use, list_sort(list(rule_id)) AS rule_ids
     FROM hits GROUP BY activity_id, agent
 )
-SELECT r.rule_id, d.agent, count(*)::BIGINT AS detections,
+SELECT r.rule_id, r.agent, count(d.agent)::BIGINT AS detections,
        count(*) FILTER (WHERE len(d.rule_ids) = 1)::BIGINT AS sole_match
-FROM detections d, unnest(d.rule_ids) AS r(rule_id)
-GROUP BY r.rule_id, d.agent
+FROM detection_rules r LEFT JOIN detections d ON d.agent = r.agent AND list_contains(d.rule_ids, r.rule_id)
+GROUP BY r.rule_id, r.agent

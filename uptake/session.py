@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on. The UTC zone is only a convenience for
 # display: month bucketing works from epoch microseconds and does not read it.
@@ -55,6 +55,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read from there, whatever the session set up."""
+    sc, root = df.sparkSession.sparkContext, checkpoint_root(df.sparkSession)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder for one run of a job under the checkpoint root."""
     checkpoint_root(spark)  # make sure checkpoint() has a reliable folder too

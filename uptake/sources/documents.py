@@ -10,17 +10,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from uptake.sources.schemas import CUMULATIVE_DOCUMENT
+from uptake.sources.sinks import free_path
 
 
-def write_cumulative_documents(documents: DataFrame, folder: str) -> None:
-    """Write one document per agent (keys months, industries, total_repos).
+def write_cumulative_documents(documents: DataFrame, folder: str) -> str:
+    """Write one document per agent (keys months, industries, total_repos); return their folder,
+    the next free name if an earlier run wrote to ``folder``.
 
     Each agent's single row goes to its own folder; a document is one JSON
     line of bounded size (months x codes), so one task per agent is cheap.
     """
+    folder = free_path(documents.sparkSession, folder)
     (documents.select("agent", "months", "industries", "total_repos")
         .repartition("agent")
         .write.mode("errorifexists").partitionBy("agent").json(folder))
+    return folder
 
 
 def read_cumulative_documents(spark: SparkSession, folder: str) -> DataFrame:

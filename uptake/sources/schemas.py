@@ -68,7 +68,7 @@ SCHEMAS: dict[str, T.StructType] = {
 
 # Columns that may be absent from an input and then read as null.
 OPTIONAL_COLUMNS: dict[str, tuple[str, ...]] = {
-    "predictions": ("confidence", "repo_description", "repo_topics"),
+    "predictions": ("confidence",),
     "reviews": ("reviewer", "reviewed_at"),
 }
 

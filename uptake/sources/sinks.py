@@ -24,6 +24,16 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def free_path(spark: SparkSession, path: str) -> str:
+    """``path``, or ``path-2``, ``path-3`` and so on if a run wrote there before: nothing is replaced."""
+    fs, _, jvm = _fs(spark, path)
+    tried, n = path, 1
+    while fs.exists(jvm.org.apache.hadoop.fs.Path(tried)):
+        n += 1
+        tried = f"{path}-{n}"
+    return tried
+
+
 def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: version number -> folder."""
     fs, jroot, jvm = _fs(spark, root)
@@ -92,8 +102,11 @@ def materialize(df: DataFrame, root: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str, headers: dict[str, str],
-              partition_by: str | None = None, order_by: list | None = None) -> None:
-    """Write a report as CSV with a header line and no index column.
+              partition_by: str | None = None, order_by: list | None = None) -> str:
+    """Write a report as CSV with a header line and no index column; return its folder.
+
+    Values keep their outer white space, and quotes are doubled, as CSV readers expect. A folder
+    that an earlier run wrote stays: the report then goes to the next free name.
 
     ``headers`` maps columns to display names and fixes their order. With
     ``partition_by`` each value gets its own folder (``agent=scribe/``) and
@@ -101,12 +114,15 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str],
     aggregates, so one partition per value stays small.
     """
     cols = [df[c].alias(h) for c, h in headers.items()]
+    path = free_path(df.sparkSession, path)
+    options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
     if partition_by:
         out = df.repartition(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
-        (out.select(*cols, df[partition_by]).write.mode("errorifexists").option("header", True)
+        (out.select(*cols, df[partition_by]).write.mode("errorifexists").options(**options)
             .partitionBy(partition_by).csv(path))
     else:
         out = df.coalesce(1)
         if order_by:
             out = out.sortWithinPartitions(*order_by)
-        out.select(*cols).write.mode("errorifexists").option("header", True).csv(path)
+        out.select(*cols).write.mode("errorifexists").options(**options).csv(path)
+    return path

@@ -31,10 +31,10 @@ STATE_SCHEMA = (
 def activity_stream(spark: SparkSession, folder: str, file_glob: str = "activity*.parquet",
                     files_per_batch: int | None = None) -> DataFrame:
     """Activity files under ``folder`` as a stream, by the declared schema."""
-    reader = spark.readStream.schema(ACTIVITY).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(ACTIVITY)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")  # files, or folders of files
 
 
 def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:

@@ -22,10 +22,10 @@ KEYS = ["agent", "month", "code"]
 
 def first_use_stream_source(spark: SparkSession, folder: str, file_glob: str = "first_use*.parquet",
                             files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FIRST_USE).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(FIRST_USE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")  # files, or folders of files
 
 
 def monthly_adoption_stream(spark: SparkSession, folder: str, predictions: DataFrame, root: str,
