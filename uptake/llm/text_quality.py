@@ -127,5 +127,8 @@ def judge_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
     rows stay. Documents without a language share a reference; texts too short for a histogram are
     judged by the base rules alone.
     """
-    statistics = materialize(text_statistics(docs, keep), work_dir(docs.sparkSession, "text-statistics"))
-    return judge_statistics(statistics, language_references(statistics))
+    spark = docs.sparkSession
+    statistics = materialize(text_statistics(docs, keep), work_dir(spark, "text-statistics"))
+    # Spark knows the size of a written table: a few languages go to every task, so texts needn't be sorted by language
+    references = materialize(language_references(statistics), work_dir(spark, "language-references"))
+    return judge_statistics(statistics, references)
