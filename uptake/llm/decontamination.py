@@ -98,10 +98,15 @@ def contaminated_passages(docs: DataFrame, items: DataFrame, similarity: float =
     # copied passages are compared once
     passages = windows.select("window", "size").distinct().withColumn("fingerprint", simhash(F.col("window")))
     passages = materialize(passages, work_dir(spark, "benchmark-passages"))
-    probes = _keys(passages, 0).withColumnRenamed("fingerprint", "other")
-    near = _keys(items, RADIUS // BLOCKS).join(probes, ["size", "block", "bits"]).where(
-        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS)
-    near = near.select("item_id", "words", "window", "size").distinct()
+    # few bytes, much work: the comparisons are spread over all cores, whatever their size
+    cores, keys = 2 * spark.sparkContext.defaultParallelism, ["size", "block", "bits"]
+    prints = items.select("fingerprint", "size").distinct()
+    others = passages.select("fingerprint", "size").distinct()
+    probes = _keys(others, 0).withColumnRenamed("fingerprint", "other").repartition(cores, *keys)
+    near = _keys(prints, RADIUS // BLOCKS).repartition(cores, *keys).join(probes, keys).where(
+        F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS).select("fingerprint", "other", "size").distinct()
+    near = near.join(items, ["fingerprint", "size"]).join(
+        passages.withColumnRenamed("fingerprint", "other"), ["other", "size"])
     pairs = near.select("item_id", "window", "size", _weighted(F.col("words")).alias("a"), _weighted(F.col("window")).alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     alike = pairs.withColumn("similarity", common / (F.size("a") + F.size("b") - common)).where(
