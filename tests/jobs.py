@@ -3,6 +3,7 @@
 from uptake.plans import (
     adoption_jobs,
     code_jobs,
+    comparison_jobs,
     detection_jobs,
     evaluation_jobs,
     export_jobs,
@@ -11,8 +12,8 @@ from uptake.plans import (
     stream_jobs,
 )
 
-MODULES = [adoption_jobs, code_jobs, detection_jobs, evaluation_jobs, export_jobs, insight_jobs, report_jobs,
-           stream_jobs]
+MODULES = [adoption_jobs, code_jobs, comparison_jobs, detection_jobs, evaluation_jobs, export_jobs, insight_jobs,
+           report_jobs, stream_jobs]
 
 
 def job(name: str):
