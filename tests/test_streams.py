@@ -63,8 +63,9 @@ def test_detection_streams_restart(spark, sf_dir, delivery_dir, scratch):
             spark, folder, rules, scratch, f"{scratch}/checkpoint",
             {"volume": dt.detection_volume, "first_use": dt.derive_first_use}, files_per_batch=2)
 
-    _stream_from(spark, delivery_dir, [1, 2], scratch, run)
-    out = _stream_from(spark, delivery_dir, [3, 4, 5, 6], scratch, run)
+    # the newest deliveries come first
+    _stream_from(spark, delivery_dir, [6, 5], scratch, run)
+    out = _stream_from(spark, delivery_dir, [3, 4, 1, 2], scratch, run)
     assert spark_rows(out["volume"]) == spark_rows(detection_jobs.detection_volume(spark, sf_dir))
     assert spark_rows(out["first_use"]) == spark_rows(
         detection_jobs.first_use_derivation(spark, sf_dir))

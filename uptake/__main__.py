@@ -22,13 +22,14 @@ def jobs() -> dict:
         detection_jobs,
         evaluation_jobs,
         export_jobs,
+        comparison_jobs,
         insight_jobs,
         report_jobs,
         stream_jobs,
     )
     found = {}
     for module in [adoption_jobs, code_jobs, detection_jobs, evaluation_jobs, export_jobs,
-                   insight_jobs, report_jobs, stream_jobs]:
+                   comparison_jobs, insight_jobs, report_jobs, stream_jobs]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

@@ -38,8 +38,7 @@ def feature_pipeline(num_features: int = 1 << 16) -> list:
     """Text -> lower-cased word tokens and adjacent word pairs -> hashed counts.
 
     Hashing needs no vocabulary pass; word pairs carry most of the signal in
-    short repository descriptions (held-out accuracy rose from 0.46 to 0.71
-    when they were added).
+    short repository descriptions.
     """
     return [
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[\p{L}\p{N}]+", gaps=False,

@@ -106,14 +106,11 @@ def detection_state_stream(spark: SparkSession, folder: str, rules: list[dt.Rule
                            files_per_batch: int | None = None) -> dict[str, DataFrame]:
     """Maintain the light detection state per activity_id and derived output tables.
 
-    The state holds, for activity that currently matches a rule, the latest
-    delivery's ingested_at and match record; message text never enters it.
-    A batch's latest versions are merged with it by ingested_at: a newer
-    version that matches nothing replaces the older matching one and then
-    leaves the state, so the state is the current detections and its size
-    follows them, not the whole activity. This relies on deliveries
-    arriving in ingested_at order across batches (within a batch any order
-    is fine). ``outputs`` maps an output table name to a function of the
+    The state holds, per activity, the latest delivery's ingested_at and its
+    match record, null where no rule matches; message text never enters it.
+    Versions that match nothing stay, so that an older matching one which
+    arrives in a later file doesn't count again: files may come in any order.
+    ``outputs`` maps an output table name to a function of the
     current detections; each output is republished per batch under
     ``{state_root}/{name}``.
     """
@@ -137,7 +134,7 @@ def detection_state_stream(spark: SparkSession, folder: str, rules: list[dt.Rule
             fresh = latest(tag(batch))
             prev = _previous(spark, state_table, batch_id)
             merged = fresh if prev is None else latest(prev.unionByName(fresh))
-            write_snapshot(merged.where(F.col("hit").isNotNull()), state_table, version=version)
+            write_snapshot(merged, state_table, version=version)
         state = spark.read.parquet(complete_versions(spark, state_table)[version])
         detections = _current_detection_rows(state)
         for name, build in outputs.items():
