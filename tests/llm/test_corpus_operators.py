@@ -42,6 +42,15 @@ def test_word_encoder_equals_the_tokenizer(tokenizer):
         assert encoder.count(text) == len(expected_ids(tokenizer, text))
 
 
+def test_word_encoder_forgets_words_and_learns_them_again(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "MAX_WORDS", 5)
+    encoder = tokens.WordEncoder(tokenizer)
+    for start in range(0, 60, 7):
+        text = f"{prose(start, 9)}, l'été\u00a0 42% \u00a0y {prose(start + 3, 9)}.\n"
+        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == expected_ids(tokenizer, text)
+        assert encoder.count(text) == len(expected_ids(tokenizer, text))
+
+
 def test_token_counts(odd_docs, tokenizer):
     for row in tokens.token_counts(odd_docs, tokenizer).collect():
         text = ODD_TEXTS[row.doc_id] or ""

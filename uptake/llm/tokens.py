@@ -8,7 +8,7 @@ the ids of its space-separated words in order. Words repeat far more often than
 from __future__ import annotations
 
 import json
-from array import array
+import os
 from collections import Counter
 from functools import lru_cache
 
@@ -45,56 +45,65 @@ class WordEncoder:
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks use all cores already
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.vocabulary = self._tokenizer.get_vocab_size()
         spec = json.loads(self._tokenizer.to_str())
         split = spec.get("pre_tokenizer") or {}
-        self._by_word = (spec.get("normalizer") is None and split.get("type") == "ByteLevel"
-                         and split.get("use_regex") is True and not split.get("add_prefix_space"))
         self._added = [token["content"] for token in spec.get("added_tokens", [])]
-        self._by_word = self._by_word and not any(token.isalpha() for token in self._added)
-        self._tokenize = self._tokenizer.model.tokenize
-        self._letters = _ByteLetters(self._tokenizer) if self._by_word else {}
-        self._space = " ".translate(self._letters)
-        self._tails: dict[str, bytes] = {}
+        self._by_word = (spec.get("normalizer") is None and split.get("type") == "ByteLevel"
+                         and split.get("use_regex") is True and not split.get("add_prefix_space")
+                         and not any(token.isalpha() for token in self._added))
+        if self._by_word:
+            self._letters = _ByteLetters(self._tokenizer)
+            space, pieces = self._letters[ord(" ")], self._tokenizer.get_vocab()
+            self._opens_word = np.zeros(max(pieces.values()) + 1, bool)
+            self._opens_word[[i for piece, i in pieces.items() if piece.startswith(space)]] = True
+            # no merge may reach from a letter over the space behind it
+            inner = [i for piece, i in pieces.items() if space in piece.lstrip(space)]
+            self._by_word = not any(map(str.isalpha, self._tokenizer.decode(inner)))
+            self._merges = Tokenizer(self._tokenizer.model)
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _word(self, word: str) -> bytes:
-        """Ids of a word with the space before it."""
-        letters = word.rstrip(".,")
-        # a run of Latin, Greek or Cyrillic letters is one pre-token: the model alone will do
-        if letters.isalpha() and (letters.isascii() or max(letters) < "\u0500"):
-            spelled = letters if letters.isascii() else letters.translate(self._letters)
-            ids = array("I", [piece.id for piece in self._tokenize(self._space + spelled)]).tobytes()
-            if letters == word:
-                return ids
-            tail = word[len(letters):]
-            if tail not in self._tails:
-                self._tails[tail] = self._encode(tail)
-            return ids + self._tails[tail]
-        if not word or word[0].isspace() or any(token in word for token in self._added):
-            return _NEEDS_CONTEXT
-        return self._encode(" " + word)
+    def _add(self, words: list[str], tokenizer: Tokenizer, text: str) -> None:
+        """Learns the ids of ``words`` from those of ``text``, which spells each with a space before it."""
+        if words:
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            data, starts = ids.tobytes(), (4 * np.flatnonzero(self._opens_word[ids])).tolist()
+            self._words.update(zip(words, map(data.__getitem__, map(slice, starts, [*starts[1:], len(data)]))))
+
+    def _learn(self, words: set[str]) -> None:
+        """Encodes words not met before, all in two calls."""
+        if len(self._words) > MAX_WORDS:
+            self._older, self._words = self._words, {}
+        letters, others = [], []
+        for word in words:
+            if word in self._older:
+                self._words[word] = self._older[word]
+            # a run of Latin, Greek or Cyrillic letters is one pre-token: the merges alone will do
+            elif word.isalpha() and (word.isascii() or max(word) < "\u0500"):
+                letters.append(word)
+            elif not word or word[0].isspace() or any(token in word for token in self._added):
+                self._words[word] = _NEEDS_CONTEXT
+            else:
+                others.append(word)
+        self._add(letters, self._merges, " ".join(["", *letters]).translate(self._letters))
+        self._add(others, self._tokenizer, " ".join(["", *others]))
 
     def _pieces(self, words) -> list[bytes]:
         """Ids of each word, encoded once per distinct word."""
         found = list(map(self._words.get, words))
         if None in found:
-            if len(self._words) > MAX_WORDS:
-                self._older, self._words = self._words, {}
-            known = self._words
-            for i, word in enumerate(words):
-                if found[i] is None:
-                    ids = known.get(word)
-                    if ids is None:
-                        ids = known[word] = self._older.get(word) or self._word(word)
-                    found[i] = ids
+            # words known so far may leave the table now, so all are asked for
+            self._learn(set(words) if len(self._words) > MAX_WORDS else
+                        {word for word, ids in zip(words, found) if ids is None})
+            found = list(map(self._words.get, words))
         return found
 
     def ids(self, text: str) -> bytes:
