@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from uptake.functions.taxonomy import normalize_code, sector_of
+from uptake.functions.quantiles import exact_median
+from uptake.functions.taxonomy import SECTOR_CODES, normalize_code, sector_of
 from uptake.functions.text import WS, strip_ws
 from uptake.functions.timefmt import month_label, utc_month_start, utc_timestamp
 from uptake.operators.adoption import adoption_counts, dated_coded
 from uptake.operators.detection import COLLECTION_END, COLLECTION_START, in_period
 from uptake.operators.modeling import score_confidence
+from uptake.session import checkpointed
 
 
 def _month_number(month: Column) -> Column:
@@ -141,3 +143,65 @@ def metadata_quality_accuracy(predictions: DataFrame, repositories: DataFrame, l
         F.sum(F.when(pair & (F.col("predicted") == F.col("actual")), F.col("n")).otherwise(0)).alias("right"))
     return sums.select("has.*", "prediction_rows", "mean_confidence", "checked",
                        F.try_divide(F.col("right").cast("double"), F.col("checked").cast("double")).alias("accuracy"))
+
+
+def repository_sectors(predictions: DataFrame) -> DataFrame:
+    """(agent, nwo, sector): the report sector of the most confident prediction that has one, ties by
+    the smaller sector; predictions without a confidence come last."""
+    rows = predictions.select("agent", "nwo", sector_of(normalize_code(F.col("predicted_naics"))).alias("sector"),
+                              F.when(~F.isnan("confidence"), -F.col("confidence")).alias("less"))
+    best = F.min(F.struct(F.coalesce("less", F.lit(float("inf"))), "sector"))
+    return rows.where(F.col("sector").isNotNull()).groupBy("agent", "nwo").agg(best.alias("best")).select(
+        "agent", "nwo", "best.sector")
+
+
+def sector_adoption_rate(first_use: DataFrame, predictions: DataFrame, crawled: DataFrame) -> DataFrame:
+    """Per agent, month and each of the 20 sectors: adopting repositories over all crawled ones.
+
+    ``crawled`` has one row (nwo, sector) for each crawled repository. An adopter counts in the sector
+    predicted for its agent, in the month of its earliest use, and leaves the one ``crawled`` gives.
+    """
+    dated = first_use.groupBy("agent", "nwo").agg(F.min("first_use_date").alias("date")).where("date IS NOT NULL")
+    adopters = dated.join(repository_sectors(predictions), ["agent", "nwo"]).join(
+        crawled.select("nwo", F.col("sector").alias("otherwise")), "nwo")
+    # from here on at most one row per agent, month and pair of sectors
+    counts = checkpointed(adopters.groupBy("agent", utc_month_start("date").alias("month"), "sector", "otherwise").agg(
+        F.count(F.lit(1)).alias("n")))
+    new = counts.groupBy("agent", "month", "sector").agg(F.sum("n").alias("new"))
+    moves = F.inline(F.array(F.struct("sector", F.col("n").alias("moved")),
+                             F.struct(F.col("otherwise").alias("sector"), (-F.col("n")).alias("moved"))))
+    moved = counts.select("agent", moves).groupBy("agent", "sector").agg(F.sum("moved").alias("moved"))
+    everywhere = crawled.groupBy("sector").agg(F.count(F.lit(1)).alias("all"))
+    grid = counts.select("agent", "month").distinct().select(
+        "agent", "month", F.explode(F.array(*map(F.lit, SECTOR_CODES))).alias("sector"))
+    so_far = Window.partitionBy("agent", "sector").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast("long")
+    filled = grid.join(new, ["agent", "month", "sector"], "left").join(moved, ["agent", "sector"], "left").join(
+        everywhere, "sector", "left").select(
+        "agent", "month", "sector", F.coalesce("new", zero).alias("new_repos"),
+        (F.coalesce("all", zero) + F.coalesce("moved", zero)).alias("sector_repos"))
+    rates = filled.withColumn("adopted_repos", F.sum("new_repos").over(so_far))
+    return rates.select("agent", month_label(F.col("month")).alias("month"), "sector", "new_repos", "adopted_repos",
+                        "sector_repos", F.try_divide(F.col("adopted_repos").cast("double"),
+                                                     F.col("sector_repos").cast("double")).alias("rate"))
+
+
+def usage_intensity(detections: DataFrame, activity: DataFrame, predictions: DataFrame,
+                    start: str = COLLECTION_START, end: str = COLLECTION_END) -> DataFrame:
+    """Per agent and sector: adopting repositories, those with a single use, all uses, their median,
+    and their share of everything the repositories did since they first used the agent."""
+    used = detections.where(F.col("nwo").isNotNull() & in_period(F.col("ts"), start, end))
+    repos = checkpointed(used.groupBy("agent", "nwo").agg(
+        F.count(F.lit(1)).alias("uses"), F.min("ts").alias("since")).join(
+        repository_sectors(predictions), ["agent", "nwo"]))
+    median = exact_median(repos.withColumn("value", F.col("uses").cast("double")), ["agent", "sector"], "value",
+                          extra_aggs=(F.count(F.lit(1)).alias("repos"), F.count_if(F.col("uses") == 1).alias("one_time_repos"),
+                                      F.sum("uses").alias("uses")))
+    current = activity.groupBy("activity_id").agg(F.max_by(F.struct("nwo", "ts"), "ingested_at").alias("v")).select("v.*")
+    # a repository has a row per agent here, so the join makes few rows of one
+    since = repos.select("agent", "nwo", "sector", "since")
+    everything = current.where(in_period(F.col("ts"), start, end)).join(since, "nwo").where("ts >= since").groupBy(
+        "agent", "sector").agg(F.count(F.lit(1)).alias("all_activity"))
+    return median.join(everything, ["agent", "sector"]).select(
+        "agent", "sector", "repos", "one_time_repos", "uses", F.col("median").alias("median_uses"), "all_activity",
+        (F.col("uses") / F.col("all_activity")).alias("agent_share"))

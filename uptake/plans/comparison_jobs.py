@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from uptake.operators import comparisons
+from uptake.functions.taxonomy import normalize_code, sector_of
+from uptake.operators import comparisons, revisions
 from uptake.operators import detection as dt
+from uptake.plans.evaluation_jobs import industry_classification
 from uptake.sources.tables import read_table
 
 
@@ -40,3 +43,25 @@ def metadata_quality_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
     return comparisons.metadata_quality_accuracy(read_table(spark, tables_dir, "predictions"),
                                                  read_table(spark, tables_dir, "repositories"),
                                                  read_table(spark, tables_dir, "verified_labels"))
+
+
+def sector_adoption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adopting repositories as a share of all crawled ones of their sector, which a classifier finds."""
+    sector = sector_of(normalize_code(F.col("predicted_naics"))).alias("sector")
+    return comparisons.sector_adoption_rate(
+        read_table(spark, tables_dir, "first_use"), read_table(spark, tables_dir, "predictions"),
+        industry_classification(spark, tables_dir).select("nwo", sector))
+
+
+def usage_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much the repositories of a sector use an agent once they have adopted it."""
+    activity = read_table(spark, tables_dir, "activity")
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    return comparisons.usage_intensity(dt.detect(activity, rules), activity,
+                                       read_table(spark, tables_dir, "predictions"))
+
+
+def first_use_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First uses known at each month's end beside those known today."""
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    return revisions.first_use_revisions(read_table(spark, tables_dir, "activity"), rules)

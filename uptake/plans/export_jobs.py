@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators import adoption as ad
 from uptake.operators import reports as rp
+from uptake.operators import revisions
 from uptake.session import checkpointed, work_dir
 from uptake.sources.documents import read_cumulative_documents, write_cumulative_documents
 from uptake.sources.intake import legacy_first_use_import as split_legacy
@@ -110,3 +111,14 @@ def legacy_first_use_import(spark: SparkSession, tables_dir: str, output_dir: st
     good, bad = split_legacy(read_table(spark, tables_dir, "legacy_first_use"))
     write_snapshot(bad, f"{out}/quarantine")
     return materialize(good, f"{out}/first_use")
+
+
+def published_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Long rows of the cumulative documents published in ``folder``."""
+    return ad.document_rows(read_cumulative_documents(spark, folder))
+
+
+def edition_comparison(spark: SparkSession, old_folder: str, new_folder: str) -> DataFrame:
+    """What the documents in ``new_folder`` revised of those in ``old_folder``."""
+    return revisions.edition_comparison(read_cumulative_documents(spark, old_folder),
+                                        read_cumulative_documents(spark, new_folder))
