@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from uptake.operators import comparisons
 from uptake.plans import comparison_jobs, export_jobs
@@ -62,3 +63,21 @@ def test_editions_differ_by_their_revisions(spark, tmp_path):
     rows = export_jobs.edition_comparison(spark, str(tmp_path / "old"), str(tmp_path / "new")).collect()
     assert sorted((r.agent, r.month, r.old_cumulative, r.new_cumulative, r.revision) for r in rows) == [
         ("x", "2025-01", 2, 1, -1), ("x", "2025-02", 2, 5, 3), ("y", "2025-01", 0, 1, 1)]
+
+
+def test_per_agent_files_give_the_reports_of_the_tables(spark, small_dir, scratch):
+    folder, agents = f"{scratch}/files", ["forge", "lens", "pilot", "scribe"]
+    for name in ("predictions", "first_use"):
+        for agent in agents[:3 if name == "predictions" else 4]:
+            rows = spark.read.parquet(f"{small_dir}/{name}.parquet").where(F.col("agent") == agent).drop("agent")
+            if name == "first_use":
+                rows = rows.withColumnRenamed("nwo", "project")
+            rows.write.parquet(f"{folder}/{agent}_{name}.parquet")
+    found = export_jobs.agent_folder_reports(spark, folder, f"{scratch}/out", {"project": "nwo"}).collect()
+    assert {r.agent: r.status for r in found} == dict.fromkeys(agents[:3], "reported") | {"scribe": "skipped"}
+    export_jobs.summary_statistics(spark, small_dir, f"{scratch}/tables")
+    for report in ("industry_breakdown", "monthly_adoption", "confidence_stats"):
+        ours, theirs = (spark.read.option("header", True).csv(f"{scratch}/{side}/{report}") for side in ("out", "tables"))
+        assert ours.exceptAll(theirs).isEmpty() and theirs.where("agent != 'scribe'").exceptAll(ours).isEmpty()
+    documents = export_jobs.published_series(spark, f"{scratch}/out/cumulative")
+    assert {r.agent for r in documents.select("agent").distinct().collect()} == set(agents[:3])

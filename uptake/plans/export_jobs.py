@@ -18,8 +18,9 @@ from uptake.session import checkpointed, work_dir
 from uptake.sources.documents import read_cumulative_documents, write_cumulative_documents
 from uptake.sources.intake import legacy_first_use_import as split_legacy
 from uptake.sources.intake import predictions_intake as split_predictions
+from uptake.sources.schemas import SCHEMAS
 from uptake.sources.sinks import materialize, write_csv, write_snapshot
-from uptake.sources.tables import read_table
+from uptake.sources.tables import agents_with_file, read_agent_files, read_table
 
 log = logging.getLogger(__name__)
 
@@ -63,18 +64,12 @@ def report_missing_agents(first_use: DataFrame, predictions: DataFrame) -> list[
     return [r["agent"] for r in rows]
 
 
-def summary_statistics(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the overview, per-agent sector breakdown, monthly adoption and
-    confidence statistics as CSV files; return the overview rows.
+def write_summary_reports(counts: DataFrame, first_use: DataFrame, predictions: DataFrame, out: str) -> DataFrame:
+    """Write the four summary reports below ``out``; return the overview rows.
 
-    The count table feeds three reports, so it is checkpointed once to the
-    reliable checkpoint folder instead of being recomputed per report.
+    ``counts`` are the adoption counts of both inputs. They feed three reports, so they should be
+    written or checkpointed already.
     """
-    out = output_dir or work_dir(spark, "summary_statistics")
-    first_use = read_table(spark, tables_dir, "first_use")
-    predictions = read_table(spark, tables_dir, "predictions")
-    counts = checkpointed(ad.adoption_counts(first_use, predictions))
-
     overview = rp.overview_from_counts(counts, *rp.input_row_counts(first_use, predictions))
     write_csv(overview, f"{out}/overview", OVERVIEW_HEADERS, order_by=["agent"])
     write_csv(rp.industry_breakdown(counts), f"{out}/industry_breakdown", BREAKDOWN_HEADERS,
@@ -86,6 +81,58 @@ def summary_statistics(spark: SparkSession, tables_dir: str, output_dir: str | N
     return overview
 
 
+def summary_statistics(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the overview, per-agent sector breakdown, monthly adoption and
+    confidence statistics as CSV files; return the overview rows."""
+    out = output_dir or work_dir(spark, "summary_statistics")
+    first_use = read_table(spark, tables_dir, "first_use")
+    predictions = read_table(spark, tables_dir, "predictions")
+    counts = checkpointed(ad.adoption_counts(first_use, predictions))
+    return write_summary_reports(counts, first_use, predictions, out)
+
+
+def agent_folder_reports(spark: SparkSession, folder: str, output_dir: str | None = None,
+                         extra_names: dict[str, str] | None = None) -> DataFrame:
+    """Write the summary reports and cumulative documents of a folder of per-agent files.
+
+    ``folder`` holds ``{agent}_predictions.parquet`` and ``{agent}_first_use.parquet``, with current or
+    legacy column names (``extra_names`` maps further ones). Returns a row per agent with a file:
+    its row counts, and whether it was reported or, without adoptions or one of its files, skipped.
+    """
+    out = output_dir or work_dir(spark, "agent_folder_reports")
+    sides, tables = {}, {}
+    for name in ("predictions", "first_use"):
+        sides[name] = agents_with_file(spark, folder, name)
+    agents = sorted(set().union(*sides.values()))
+    for name in sides:
+        rows = read_agent_files(spark, folder, agents, name, name, extra_names)
+        tables[name] = spark.createDataFrame([], SCHEMAS[name]) if rows is None else rows
+    counts = checkpointed(ad.adoption_counts(tables["first_use"], tables["predictions"]))
+
+    found = spark.createDataFrame([(agent, *(agent in side for side in sides.values())) for agent in agents],
+                                  "agent string, predictions boolean, first_use boolean")
+    for name, rows in tables.items():
+        n = rows.groupBy("agent").agg(F.count(F.lit(1)).alias("n"))
+        found = found.join(n, "agent", "left").withColumn(
+            f"{name}_rows", F.when(F.col(name), F.coalesce("n", F.lit(0)))).drop("n")
+    adopted = F.col("month").isNotNull() & F.col("code").isNotNull()
+    merged = counts.groupBy("agent").agg(F.sum("n").alias("merged"), F.sum(F.when(adopted, F.col("n"))).alias("total"))
+    both = F.col("predictions") & F.col("first_use")
+    status = checkpointed(found.join(merged, "agent", "left").select(
+        "agent", F.when(F.col("merged") > 0, "reported").otherwise("skipped").alias("status"),
+        F.col("predictions_rows").alias("prediction_rows"), "first_use_rows",
+        F.when(both, F.coalesce("merged", F.lit(0))).alias("merged_rows"),
+        F.when(both, F.coalesce("total", F.lit(0))).alias("total_repos")))
+
+    reported = [row.agent for row in status.where("status = 'reported'").select("agent").collect()]
+    for agent in sorted(set(agents) - set(reported)):
+        log.warning("agent %s has no adoptions in %s; skipped", agent, folder)
+    kept = F.col("agent").isin(reported)
+    write_summary_reports(counts.where(kept), tables["first_use"].where(kept), tables["predictions"].where(kept), out)
+    write_cumulative_documents(ad.cumulative_documents(ad.month_code_grid(counts.where(kept))), f"{out}/cumulative")
+    return status
+
+
 def cumulative_export(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write one cumulative adoption document per agent and return the documents."""
     out = output_dir or work_dir(spark, "cumulative_export")

@@ -97,11 +97,21 @@ def normalize_first_use_columns(df: DataFrame, extra_names: dict[str, str] | Non
     return df
 
 
-def read_agent_files(spark: SparkSession, folder: str, agents: list[str], suffix: str,
-                     name: str) -> DataFrame | None:
+def agents_with_file(spark: SparkSession, folder: str, suffix: str) -> set[str]:
+    """Agents that have a file ``{agent}_{suffix}.parquet`` in ``folder``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    ending = f"_{suffix}.parquet"
+    names = [file.getPath().getName() for file in files]
+    return {name.removesuffix(ending) for name in names if name.endswith(ending)}
+
+
+def read_agent_files(spark: SparkSession, folder: str, agents: list[str], suffix: str, name: str,
+                     extra_names: dict[str, str] | None = None) -> DataFrame | None:
     """Union per-agent files ``{agent}_{suffix}.parquet`` into one table with an
     ``agent`` column. An agent whose file is missing is logged and skipped.
-    Returns None when no agent has a file.
+    Returns None when no agent has a file. ``extra_names`` maps further legacy
+    first-use column names to current ones.
     """
     schema = SCHEMAS[name]
     parts = []
@@ -115,7 +125,7 @@ def read_agent_files(spark: SparkSession, folder: str, agents: list[str], suffix
                 continue
             raise
         if name == "first_use":
-            df = normalize_first_use_columns(df)
+            df = normalize_first_use_columns(df, extra_names)
         df = df.withColumn("agent", F.lit(agent))
         parts.append(conform(df, schema, OPTIONAL_COLUMNS.get(name, ()), table=path))
     if not parts:
