@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from uptake.functions.sampling import sample_units
 from uptake.functions.text import strip_ws, tokens
 from uptake.functions.timefmt import utc_month, utc_timestamp
+from uptake.session import work_dir
+from uptake.sources.sinks import materialize
 
 FIELDS = ("message", "author", "head_branch")
 MATCHES = ("contains", "equals", "prefix")
@@ -179,11 +181,12 @@ def monthly_detection_volume(detections: DataFrame) -> DataFrame:
 def review_sample(detections: DataFrame, activity: DataFrame, n: int = 1000, seed: int = 0) -> DataFrame:
     """Uniform sample of n detections per agent (all if fewer), with their message.
 
-    The sample is drawn on the light detection rows; only the drawn ids are
-    joined back to the current activity versions for the message text.
+    The sample is drawn on the light detection rows and written. Spark then knows its size and
+    sends the drawn ids to every task, so other activities' messages are not shuffled.
     """
-    picked = sample_units(detections.select("agent", "activity_id", "nwo", "kind", "ts"),
-                          ["agent"], ["agent", "activity_id"], n, seed)
+    picked = materialize(sample_units(detections.select("agent", "activity_id", "nwo", "kind", "ts"),
+                                      ["agent"], ["agent", "activity_id"], n, seed),
+                         work_dir(detections.sparkSession, "drawn-detections"))
     messages = (
         activity.join(picked.select("activity_id").distinct(), "activity_id", "left_semi")
         .groupBy("activity_id").agg(F.max_by("message", "ingested_at").alias("message"))

@@ -59,11 +59,15 @@ def monthly_detection_volume(spark: SparkSession, tables_dir: str,
 
 
 def detection_review_sample(spark: SparkSession, tables_dir: str, n: int = 1000, seed: int = 20250101,
-                            output_dir: str | None = None) -> DataFrame:
-    """Write a seeded uniform sample of n detections per agent for hand review."""
-    activity = read_table(spark, tables_dir, "activity")
-    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
-    sample = dt.review_sample(dt.detect(activity, rules), activity, n, seed)
+                            output_dir: str | None = None, detections_path: str | None = None) -> DataFrame:
+    """Write a seeded uniform sample of n detections per agent for hand review.
+
+    Sampling takes several passes, so detections not written yet are matched and written first.
+    """
+    detections = _detections(spark, tables_dir, detections_path)
+    if not detections_path:
+        detections = materialize(detections, work_dir(spark, "detections"))
+    sample = dt.review_sample(detections, read_table(spark, tables_dir, "activity"), n, seed)
     return materialize(sample, output_dir or work_dir(spark, "detection_review_sample"))
 
 

@@ -1,11 +1,11 @@
 """Monthly adoptions per agent and sector, updated as first-use rows stream in.
 
 First-use files are a file stream; predictions are a fixed table, reduced
-once to (agent, nwo, code, n) so the stream-static join never multiplies
-repeated prediction rows. The counts are a stateful streaming aggregation
-(state: one row per agent, month and code, held in the checkpoint); each
-micro-batch's updated counts are upserted into a versioned table, and a
-replayed batch finds its version committed and is skipped.
+once to (agent, nwo, code, n). Each micro-batch is counted by repository
+and month before it meets them, so neither repeated predictions nor a busy
+repository multiply rows. Its counts are added to a versioned table with a
+row per agent, month and code; a replayed batch finds its version committed
+and is skipped.
 """
 
 from __future__ import annotations
@@ -39,26 +39,22 @@ def monthly_adoption_stream(spark: SparkSession, folder: str, predictions: DataF
         f"{root}/prediction_codes",
     )
     stream = first_use_stream_source(spark, folder, file_glob, files_per_batch)
-    adoptions = (
-        stream.where(F.col("nwo").isNotNull() & F.col("first_use_date").isNotNull())
-        .select("agent", "nwo", utc_month("first_use_date").alias("month"))
-        .join(codes, ["agent", "nwo"])
-    )
-    counts = adoptions.groupBy(*KEYS).agg(F.sum("pr_n").alias("new_repos"))
+    uses = stream.where(F.col("nwo").isNotNull() & F.col("first_use_date").isNotNull()).select(
+        "agent", "nwo", utc_month("first_use_date").alias("month"))
     table = f"{root}/monthly_adoption"
 
-    def on_batch(updates: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in complete_versions(spark, table):
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = complete_versions(spark, table)
+        if batch_id + 1 in versions:
             return
-        earlier = {v: p for v, p in complete_versions(spark, table).items() if v <= batch_id}
-        merged = updates
+        counted = batch.groupBy("agent", "nwo", "month").agg(F.count(F.lit(1)).alias("n"))
+        counts = counted.join(codes, ["agent", "nwo"]).select(*KEYS, (F.col("n") * F.col("pr_n")).alias("new_repos"))
+        earlier = [version for version in versions if version <= batch_id]
         if earlier:
-            prev = spark.read.parquet(earlier[max(earlier)])
-            merged = prev.join(updates.select(*KEYS), KEYS, "left_anti").unionByName(updates)
-        write_snapshot(merged, table, version=version)
+            counts = counts.unionByName(spark.read.parquet(versions[max(earlier)]))
+        write_snapshot(counts.groupBy(*KEYS).agg(F.sum("new_repos").alias("new_repos")), table, version=batch_id + 1)
 
-    query = (counts.writeStream.outputMode("update").foreachBatch(on_batch)
+    query = (uses.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     out = read_snapshot(spark, table)
