@@ -5,8 +5,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from uptake.operators import comparisons
+from uptake.operators import adoption, comparisons
 from uptake.plans import comparison_jobs, export_jobs
+from uptake.sources.sinks import read_snapshot
 
 
 def test_sector_rate_moves_adopters_to_the_sector_of_their_agent(spark):
@@ -81,3 +82,11 @@ def test_per_agent_files_give_the_reports_of_the_tables(spark, small_dir, scratc
         assert ours.exceptAll(theirs).isEmpty() and theirs.where("agent != 'scribe'").exceptAll(ours).isEmpty()
     documents = export_jobs.published_series(spark, f"{scratch}/out/cumulative")
     assert {r.agent for r in documents.select("agent").distinct().collect()} == set(agents[:3])
+
+
+def test_study_from_activity_equals_its_written_tables(spark, small_dir, scratch):
+    for _ in range(2):  # a second run publishes the same again
+        rows = export_jobs.adoption_from_activity(spark, small_dir, scratch)
+        tables = [read_snapshot(spark, f"{scratch}/{name}") for name in ("first_use", "predictions")]
+        again = adoption.cumulative_by_industry(*tables)
+        assert rows.count() and rows.exceptAll(again).isEmpty() and again.exceptAll(rows).isEmpty()

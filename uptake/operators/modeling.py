@@ -131,3 +131,10 @@ def score_confidence(scores: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = tagged.where(~F.col("_ok")).drop("_ok").withColumn("reason", F.lit("malformed scores"))
     return scored, bad
+
+
+def latest_scores(scores: DataFrame) -> DataFrame:
+    """Each repository's last well-formed scores; of several at one time, the greater model version's."""
+    good = scores.where(well_formed_scores(F.col("logits")))
+    return good.groupBy("nwo").agg(
+        F.max_by(F.struct(*scores.columns), F.struct("scored_at", "model_version")).alias("v")).select("v.*")

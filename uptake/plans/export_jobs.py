@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import adoption as ad
+from uptake.operators import detection as dt
+from uptake.operators import modeling as md
 from uptake.operators import reports as rp
 from uptake.operators import revisions
 from uptake.session import checkpointed, work_dir
@@ -169,3 +171,26 @@ def edition_comparison(spark: SparkSession, old_folder: str, new_folder: str) ->
     """What the documents in ``new_folder`` revised of those in ``old_folder``."""
     return revisions.edition_comparison(read_cumulative_documents(spark, old_folder),
                                         read_cumulative_documents(spark, new_folder))
+
+
+def adoption_from_activity(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole study from raw activity and classifier scores: the cumulative series per agent and sector.
+
+    Writes new versions of the first-use table, of the predictions for each agent's adopting
+    repositories and of the malformed scores, and one cumulative document per agent.
+    """
+    out = output_dir or work_dir(spark, "adoption_from_activity")
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    first_use = materialize(dt.derive_first_use(dt.detect(read_table(spark, tables_dir, "activity"), rules)),
+                            f"{out}/first_use")
+    scores = read_table(spark, tables_dir, "class_scores")
+    write_snapshot(md.score_confidence(scores)[1], f"{out}/quarantine")
+    sectors, _ = md.score_confidence(md.latest_scores(scores))
+    # READMEs stay behind, so the crawls are light
+    metadata = dt.latest_crawls(read_table(spark, tables_dir, "repositories").select(
+        "nwo", "collected_at", "repo_description", "repo_topics"))
+    predictions = first_use.select("nwo", "agent").join(sectors, "nwo").join(metadata, "nwo", "left")
+    predictions = materialize(predictions.select(*SCHEMAS["predictions"].names), f"{out}/predictions")
+    grid = checkpointed(ad.month_code_grid(ad.adoption_counts(first_use, predictions)))
+    write_cumulative_documents(ad.cumulative_documents(grid), f"{out}/documents")
+    return ad.with_month_label(grid).select("agent", "month", "code", "new_repos", "cumulative_repos")
