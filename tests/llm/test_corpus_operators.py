@@ -197,6 +197,24 @@ def test_quality_counts(spark):
         assert row.base_failed == (len(words) < 50 or len(inside) * 2 > len(words)) and not (row.kept and row.base_failed)
 
 
+def english(seed, n):
+    """Made-up words, every third a common English one."""
+    rng, common = np.random.default_rng(seed), text_quality.COMMON_WORDS["en"].split()
+    return " ".join(str(rng.choice(common if i % 3 == 0 else WORDS)) for i in range(n))
+
+
+def kept_ids(spark, texts):
+    docs = spark.createDataFrame([(i, t, "en", None, None, None) for i, t in enumerate(texts)], DOCS)
+    return sorted(r.row.doc_id for r in text_quality.judge_documents(docs).where("kept").collect())
+
+
+@pytest.mark.parametrize("different", [1, 30])
+def test_a_third_of_junk_does_not_move_the_verdicts(spark, different):
+    # broken text made up for the test: copies of one, or as many different ones
+    junk = [" ".join(f"#{word}|*$&" for word in english(100 + i % different, 150).split()) for i in range(30)]
+    assert kept_ids(spark, [english(i, 150) for i in range(60)] + junk) == list(range(60))
+
+
 def test_empty_tables(spark, odd_docs, tokenizer, scratch):
     none = odd_docs.limit(0)
     token_files.write_token_files(none, scratch, tokenizer)

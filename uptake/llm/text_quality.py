@@ -1,7 +1,8 @@
 """Tells prose from junk by how far a text's characters and common words stray from its language.
 
-Every language's reference is the mean histogram of its own documents. A text is measured against
-it by the Jensen-Shannon distance, if it has enough words for its histogram to mean anything.
+Every language's reference is the median histogram of its own distinct texts, so that neither copies
+nor a large source of junk move it. A text is measured against it by the Jensen-Shannon distance, if
+it has enough words for its histogram to mean anything.
 """
 
 from __future__ import annotations
@@ -50,13 +51,13 @@ def text_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
     one column ``row``. A null text has no words."""
     text = F.coalesce("text", F.lit(""))
     words = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.coalesce("lang", F.lit("")).alias("lang"),
-                        text.alias("text"), F.array_remove(F.split(text, SPACES), "").alias("words"))
+                        text.alias("text"), F.xxhash64(text).alias("text_hash"), F.array_remove(F.split(text, SPACES), "").alias("words"))
     joined = F.array_join("words", "")
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: F.xxhash64(
         F.get("words", i), F.get("words", i + 1), F.get("words", i + 2)))
     counted = words.select(
-        "row", "lang", F.char_length("text").alias("n_chars"), F.size("words").cast("long").alias("n_words"),
+        "row", "lang", "text_hash", F.char_length("text").alias("n_chars"), F.size("words").cast("long").alias("n_words"),
         F.char_length(joined).cast("long").alias("word_chars"), F.regexp_replace(joined, r"\p{Ll}+", "").alias("rest"),
         lines.alias("lines"), F.filter("words", lambda word: word.isin(_WORDS)).alias("common"),
         F.when(F.size("words") > 3, windows).alias("windows"))
@@ -70,7 +71,7 @@ def text_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
     covered = F.aggregate(F.transform("repeats", lambda at, i: F.least(
         F.lit(3), F.coalesce(F.get("repeats", i + 1) - at, F.lit(3)))), F.lit(0), lambda a, b: a + b)
     return counted.select(
-        "row", "lang", "n_words", "word_chars", "n_symbols",
+        "row", "lang", "text_hash", "n_words", "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         F.array(F.col("n_chars") - F.col("word_chars"), F.col("word_chars") - F.char_length("rest"),
@@ -82,7 +83,9 @@ def text_statistics(docs: DataFrame, keep: list[str] | None = None) -> DataFrame
 
 def _shares(counts: Column) -> Column:
     total = F.aggregate(counts, F.lit(0.0), lambda a, n: a + n)
-    return F.transform(counts, lambda n: n / F.greatest(total, F.lit(1.0)))
+    # the outer step holds the total, or it would be summed again for every count
+    return F.get(F.transform(F.array(total), lambda t: F.transform(
+        counts, lambda n: n / F.when(t > 0, t).otherwise(1.0))), F.lit(0))
 
 
 def js_distance(p: Column, q: Column) -> Column:
@@ -98,12 +101,21 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def language_references(statistics: DataFrame) -> DataFrame:
-    """Mean histograms per language over all documents long enough to be judged."""
-    shares = statistics.where(F.col("n_words") >= MIN_WORDS_FOR_CHARS).select("lang", _shares(F.col("chars")).alias("c"), _shares(F.col("common")).alias("w"))
-    mean = {name: F.array(*[F.avg(F.get(column, F.lit(i))) for i in range(n)]).alias(name)
-            for name, column, n in (("usual_chars", "c", 6), ("usual_words", "w", len(_WORDS) + 1))}
-    return shares.groupBy("lang").agg(*mean.values())
+def distinct_texts(statistics: DataFrame) -> DataFrame:
+    """Each text once per language, without those that fail the base rules."""
+    return statistics.where(~base_failed()).select("lang", "text_hash", "n_words", "chars", "common").distinct()
+
+
+def _medians(shares: str, n: int) -> Column:
+    """The median of each share. Rounding bounds how many values a median has to hold."""
+    return F.array(*[F.percentile(F.round(F.get(shares, F.lit(i)), 4), 0.5) for i in range(n)])
+
+
+def language_references(texts: DataFrame) -> DataFrame:
+    """Median histograms per language."""
+    shares = texts.select("lang", _shares(F.col("chars")).alias("c"), _shares(F.col("common")).alias("w"))
+    medians = shares.groupBy("lang").agg(_medians("c", 6).alias("c"), _medians("w", len(_WORDS) + 1).alias("w"))
+    return medians.select("lang", _shares(F.col("c")).alias("usual_chars"), _shares(F.col("w")).alias("usual_words"))
 
 
 def judge_statistics(statistics: DataFrame, references: DataFrame) -> DataFrame:
@@ -123,12 +135,12 @@ def judge_statistics(statistics: DataFrame, references: DataFrame) -> DataFrame:
 def judge_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per document: the columns ``keep`` as ``row``, its counts, both distances and the verdict.
 
-    Texts are read once: their counts are written, averaged by language and then judged. Repeated
+    Texts are read once: their counts are written, summed up by language and then judged. Repeated
     rows stay. Documents without a language share a reference; texts too short for a histogram are
     judged by the base rules alone.
     """
     spark = docs.sparkSession
     statistics = materialize(text_statistics(docs, keep), work_dir(spark, "text-statistics"))
     # Spark knows the size of a written table: a few languages go to every task, so texts needn't be sorted by language
-    references = materialize(language_references(statistics), work_dir(spark, "language-references"))
+    references = materialize(language_references(distinct_texts(statistics)), work_dir(spark, "language-references"))
     return judge_statistics(statistics, references)
