@@ -215,6 +215,13 @@ def test_a_third_of_junk_does_not_move_the_verdicts(spark, different):
     assert kept_ids(spark, [english(i, 150) for i in range(60)] + junk) == list(range(60))
 
 
+def test_short_texts_are_judged_too(spark):
+    # junk made up for the test: words without a sentence, and a table's cells
+    junk = [prose(i, 60) for i in range(4)] + [" ".join(f"{word}|" for word in english(200 + i, 80).split()) for i in range(4)]
+    kept = kept_ids(spark, [english(i, 55 + i % 40) for i in range(60)] + junk)
+    assert len(kept) >= 58 and max(kept) < 60
+
+
 def test_empty_tables(spark, odd_docs, tokenizer, scratch):
     none = odd_docs.limit(0)
     token_files.write_token_files(none, scratch, tokenizer)

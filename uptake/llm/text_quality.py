@@ -1,8 +1,9 @@
 """Tells prose from junk by how far a text's characters and common words stray from its language.
 
 Every language's reference is the median histogram of its own distinct texts, so that neither copies
-nor a large source of junk move it. A text is measured against it by the Jensen-Shannon distance, if
-it has enough words for its histogram to mean anything.
+nor a large source of junk move it. A text is measured against it by the Jensen-Shannon distance. The
+fewer words a text has, the further its common words stray by chance: how far is usual for texts of
+its length is taken from the whole corpus.
 """
 
 from __future__ import annotations
@@ -23,10 +24,12 @@ COMMON_WORDS = {
     "es": "de la que el en y a los se del las por un para con no una su al lo",
 }
 _WORDS = sorted({word for words in COMMON_WORDS.values() for word in words.split()})
-#: Words that a text needs before its characters, or its common words, are judged.
-MIN_WORDS_FOR_CHARS, MIN_WORDS_FOR_WORDS = 50, 100
-#: Largest distance of a long text, and what sampling noise adds over the root of its words.
-CHAR_LIMIT, WORD_LIMIT = (0.13, 1.0), (0.16, 1.5)
+#: Words that a text needs to be judged.
+MIN_WORDS = 50
+#: Distances that are ordinary at any length.
+CHAR_LIMIT = WORD_LIMIT = 0.16
+#: How many standard deviations over the median of its length a text's common words may stray.
+DEVIATIONS = 3
 
 
 #: Texts with more repeated windows than this find them by sorting, the others by looking them up.
@@ -98,49 +101,68 @@ def js_distance(p: Column, q: Column) -> Column:
 
 def base_failed() -> Column:
     """Too short, or over half of its words in repeated windows."""
-    return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
 def distinct_texts(statistics: DataFrame) -> DataFrame:
-    """Each text once per language, without those that fail the base rules."""
-    return statistics.where(~base_failed()).select("lang", "text_hash", "n_words", "chars", "common").distinct()
+    """The shares of each text once per language, without texts that fail the base rules."""
+    texts = statistics.where(~base_failed()).select("lang", "text_hash", "n_words", "chars", "common").distinct()
+    return texts.select("lang", "n_words", _shares(F.col("chars")).alias("chars"), _shares(F.col("common")).alias("common"))
 
 
-def _medians(shares: str, n: int) -> Column:
-    """The median of each share. Rounding bounds how many values a median has to hold."""
-    return F.array(*[F.percentile(F.round(F.get(shares, F.lit(i)), 4), 0.5) for i in range(n)])
+def median_histograms(texts: DataFrame, shares: str, n: int, name: str) -> DataFrame:
+    """Per language the median of each share. Rounding bounds how many values a median has to hold."""
+    medians = F.array(*[F.percentile(F.round(F.get(shares, F.lit(i)), 4), 0.5) for i in range(n)])
+    return texts.groupBy("lang").agg(medians.alias("medians")).select("lang", _shares(F.col("medians")).alias(name))
 
 
-def language_references(texts: DataFrame) -> DataFrame:
-    """Median histograms per language."""
-    shares = texts.select("lang", _shares(F.col("chars")).alias("c"), _shares(F.col("common")).alias("w"))
-    medians = shares.groupBy("lang").agg(_medians("c", 6).alias("c"), _medians("w", len(_WORDS) + 1).alias("w"))
-    return medians.select("lang", _shares(F.col("c")).alias("usual_chars"), _shares(F.col("w")).alias("usual_words"))
+def _length_class() -> Column:
+    """Doubles of the least length."""
+    return F.floor(F.log2(F.col("n_words") / MIN_WORDS))
 
 
-def judge_statistics(statistics: DataFrame, references: DataFrame) -> DataFrame:
-    """Adds base_failed, both distances (null under their minimum of words) and kept."""
-    joined = statistics.join(references, "lang", "left")
-    chars = js_distance(_shares(F.col("chars")), F.col("usual_chars"))
-    words = js_distance(_shares(F.col("common")), F.col("usual_words"))
+def usual_strays(texts: DataFrame, references: DataFrame) -> DataFrame:
+    """How far common words may stray per length class, times the root of the words, by which chance shrinks.
+
+    The lower half of the distances gives the deviation, as junk lies in the upper one.
+    """
+    stray = js_distance(F.col("common"), F.col("usual_words")) * F.sqrt("n_words")
+    strays = texts.join(references, "lang").select(_length_class().alias("length_class"), F.round(stray, 2).alias("stray"))
+    quartiles = strays.groupBy("length_class").agg(F.percentile("stray", 0.25).alias("low"), F.percentile("stray", 0.5).alias("mid"))
+    # a quartile of a normal distribution lies 0.6745 deviations from its median
+    return quartiles.select("length_class", (F.col("mid") + DEVIATIONS * (F.col("mid") - F.col("low")) / 0.6745).alias("usual_stray"))
+
+
+def judge_statistics(statistics: DataFrame) -> DataFrame:
+    """Adds base_failed, both distances (null for texts too short to be judged) and kept."""
+    def written(df: DataFrame, name: str) -> DataFrame:
+        # Spark knows the size of a written table: small ones go to every task, so texts needn't be sorted by language
+        return materialize(df, work_dir(statistics.sparkSession, name))
+    texts = written(distinct_texts(statistics), "distinct-texts")
+    chars = written(median_histograms(texts, "chars", 6, "usual_chars"), "usual-characters")
+    # common words are learnt from texts whose characters are ordinary
+    ordinary = texts.join(chars, "lang").where(js_distance(F.col("chars"), F.col("usual_chars")) <= CHAR_LIMIT).select(texts.columns)
+    words = written(median_histograms(ordinary, "common", len(_WORDS) + 1, "usual_words"), "usual-words")
+    strays = written(usual_strays(ordinary, words), "usual-strays")
+
+    long_enough = F.col("n_words") >= MIN_WORDS
+    joined = statistics.withColumn("length_class", _length_class()).join(chars, "lang", "left").join(
+        words, "lang", "left").join(strays, "length_class", "left")
     judged = joined.withColumns({
         "base_failed": base_failed(),
-        "char_distance": F.when(F.col("n_words") >= MIN_WORDS_FOR_CHARS, chars),
-        "word_distance": F.when(F.col("n_words") >= MIN_WORDS_FOR_WORDS, words)})
-    near = [F.coalesce(F.col(name) <= least + noise / F.sqrt("n_words"), F.lit(True))
-            for name, (least, noise) in (("char_distance", CHAR_LIMIT), ("word_distance", WORD_LIMIT))]
+        "char_distance": F.when(long_enough, js_distance(_shares(F.col("chars")), F.col("usual_chars"))),
+        "word_distance": F.when(long_enough, js_distance(_shares(F.col("common")), F.col("usual_words")))})
+    word_limit = F.greatest(F.lit(WORD_LIMIT), F.col("usual_stray") / F.sqrt("n_words"))
+    near = [F.coalesce(F.col("char_distance") <= CHAR_LIMIT, F.lit(True)),
+            F.coalesce(F.col("word_distance") <= word_limit, F.lit(True))]
     return judged.withColumn("kept", ~F.col("base_failed") & near[0] & near[1])
 
 
 def judge_documents(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Per document: the columns ``keep`` as ``row``, its counts, both distances and the verdict.
 
-    Texts are read once: their counts are written, summed up by language and then judged. Repeated
+    Texts are read once: their counts are written, summed up by language and length and then judged. Repeated
     rows stay. Documents without a language share a reference; texts too short for a histogram are
     judged by the base rules alone.
     """
-    spark = docs.sparkSession
-    statistics = materialize(text_statistics(docs, keep), work_dir(spark, "text-statistics"))
-    # Spark knows the size of a written table: a few languages go to every task, so texts needn't be sorted by language
-    references = materialize(language_references(distinct_texts(statistics)), work_dir(spark, "language-references"))
-    return judge_statistics(statistics, references)
+    return judge_statistics(materialize(text_statistics(docs, keep), work_dir(docs.sparkSession, "text-statistics")))
