@@ -13,10 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import (
+    byte_bpe,
     chat_format,
     decontamination,
     line_dedup,
+    manifest,
     near_duplicates,
+    negatives,
     packing,
     text_quality,
     token_files,
@@ -24,6 +27,7 @@ from uptake.llm import (
     url_filter,
 )
 from uptake.session import work_dir
+from uptake.sources.sinks import materialize
 
 
 #: Hosts and starts of paths with the verdict on them and all below.
@@ -94,3 +98,26 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the passages of 50 words or more that stand earlier in the corpus."""
     return line_dedup.remove_repeated_lines(table(spark, tables_dir, "documents")).select("doc_id", "text", "n_deleted")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of every whole text and the bytes they decode to, as counts and checksums."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    ids = byte_bpe.encode_documents(table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode_documents(ids, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(byte_bpe.id_text(F.col("ids")), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Every document's proof in the corpus manifest, and whether its leaf as ``received`` leads to the root."""
+    proved = manifest.document_proofs(docs, ("received",))
+    folded = manifest.folded_root(F.col("received"), F.col("proof"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         folded.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Five negatives for each of the five positives of every hundredth vector."""
+    vectors = materialize(negatives.scaled_vectors(embeddings), work_dir(embeddings.sparkSession, "vectors"))
+    return negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
