@@ -5,6 +5,7 @@ from uptake.plans import (
     code_jobs,
     comparison_jobs,
     detection_jobs,
+    estimate_jobs,
     evaluation_jobs,
     export_jobs,
     insight_jobs,
@@ -12,8 +13,8 @@ from uptake.plans import (
     stream_jobs,
 )
 
-MODULES = [adoption_jobs, code_jobs, comparison_jobs, detection_jobs, evaluation_jobs, export_jobs, insight_jobs,
-           report_jobs, stream_jobs]
+MODULES = [adoption_jobs, code_jobs, comparison_jobs, detection_jobs, estimate_jobs, evaluation_jobs, export_jobs,
+           insight_jobs, report_jobs, stream_jobs]
 
 
 def job(name: str):

@@ -20,6 +20,7 @@ def jobs() -> dict:
         adoption_jobs,
         code_jobs,
         detection_jobs,
+        estimate_jobs,
         evaluation_jobs,
         export_jobs,
         comparison_jobs,
@@ -29,7 +30,7 @@ def jobs() -> dict:
     )
     found = {}
     for module in [adoption_jobs, code_jobs, detection_jobs, evaluation_jobs, export_jobs,
-                   comparison_jobs, insight_jobs, report_jobs, stream_jobs]:
+                   comparison_jobs, estimate_jobs, insight_jobs, report_jobs, stream_jobs]:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == module.__name__ and not name.startswith("_")

@@ -125,3 +125,16 @@ def exact_median(df: DataFrame, group_cols: list[str], value_col: str,
     median = ranked.groupBy(*group_cols).agg(
         ((F.max(F.when(hit1, F.col("_k"))) + F.max(F.when(hit2, F.col("_k")))) / 2).alias("median"))
     return brackets.drop("_n", "_lo", "_hi").join(median, group_cols, "left")
+
+
+def kth_largest(df: DataFrame, value_col: str, k: int, n: int, accuracy: int = ACCURACY) -> float:
+    """The k-th largest of ``n`` non-null values, exactly.
+
+    Approximate quantiles bracket it, so that one task ranks a few hundred-thousandths of the values.
+    """
+    v, at = F.col(value_col), 1 - k / n
+    low, high = df.agg(F.percentile_approx(v, [max(0.0, at - 2 / accuracy), min(1.0, at + 2 / accuracy)], accuracy)).first()[0]
+    above = df.where(v > high).count()
+    inside = df.where(v.between(low, high)).groupBy(v.alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    reached = F.sum("n").over(Window.orderBy(F.desc("v")))
+    return inside.select("v", reached.alias("reached")).where(F.col("reached") >= k - above).agg(F.max("v")).first()[0]

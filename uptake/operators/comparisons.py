@@ -48,8 +48,8 @@ def adoption_retention(detections: DataFrame, start: str = COLLECTION_START,
                          "active_repos", (F.col("active_repos") / F.col("cohort_repos")).alias("retention"))
 
 
-def owner_adoption(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Per agent and sector: adopting repositories, and owners with most of theirs in that sector."""
+def owner_sectors(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per agent and owner: its adopting repositories by sector, the sector with most of them first."""
     dated = first_use.where(F.col("first_use_date").isNotNull()).select("agent", "nwo").distinct()
     sectors = predictions.select("agent", "nwo", sector_of(normalize_code(F.col("predicted_naics"))).alias("sector"))
     adopted = dated.join(sectors.where(F.col("sector").isNotNull()).distinct(), ["agent", "nwo"])
@@ -58,10 +58,16 @@ def owner_adoption(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
     # an owner has one entry for each of the 20 sectors at most
     owners = by_owner.groupBy("agent", "owner").agg(
         F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("less"), "sector"))).alias("sectors"))
+    return owners.withColumn("sectors", F.transform("sectors", lambda s: F.struct((-s.less).alias("n"), s.sector.alias("sector"))))
+
+
+def owner_adoption(first_use: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per agent and sector: adopting repositories, and owners with most of theirs in that sector."""
+    owners = owner_sectors(first_use, predictions)
     entries = owners.select("agent", (F.size("sectors") > 1).alias("mixed"), F.posexplode("sectors").alias("at", "s"))
     main = F.col("at") == 0
     counts = entries.groupBy("agent", F.col("s.sector").alias("sector")).agg(
-        (-F.sum("s.less")).alias("repos"), F.count_if(main).alias("owners"),
+        F.sum("s.n").alias("repos"), F.count_if(main).alias("owners"),
         F.count_if(main & F.col("mixed")).alias("mixed_owners"))
     agent = Window.partitionBy("agent")
     return counts.withColumns({"repo_share": F.col("repos") / F.sum("repos").over(agent),
