@@ -125,9 +125,8 @@ def model_version_impact(scores: DataFrame, labels: DataFrame, old: str = "v1",
         F.avg(F.col("new.confidence") - F.col("old.confidence")).alias("confidence_change"))
 
 
-def metadata_quality_accuracy(predictions: DataFrame, repositories: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per combination of description, topics and README being there (latest crawl): prediction
-    rows, their mean confidence, and the accuracy of those with a label."""
+def metadata_flags(repositories: DataFrame) -> DataFrame:
+    """(nwo, has): whether a repository's latest crawl has a description, topics and a README."""
     def filled(text: Column) -> Column:
         return F.coalesce(text.rlike(WS.replace("[", "[^", 1)), F.lit(False))
 
@@ -136,7 +135,13 @@ def metadata_quality_accuracy(predictions: DataFrame, repositories: DataFrame, l
              "has_readme": filled(F.col("readme"))}
     # three flags stand for the texts, which are not sorted or shuffled
     crawls = repositories.select("nwo", "collected_at", F.struct(*[c.alias(n) for n, c in flags.items()]).alias("has"))
-    latest = crawls.groupBy("nwo").agg(F.max_by("has", "collected_at").alias("has"))
+    return crawls.groupBy("nwo").agg(F.max_by("has", "collected_at").alias("has"))
+
+
+def metadata_quality_accuracy(predictions: DataFrame, repositories: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per combination of description, topics and README being there (latest crawl): prediction
+    rows, their mean confidence, and the accuracy of those with a label."""
+    latest = metadata_flags(repositories)
     confidence = F.when(~F.isnan("confidence"), F.col("confidence"))
     rows = predictions.groupBy("nwo", strip_ws(F.col("predicted_naics")).alias("predicted")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(confidence).alias("confidence"), F.count(confidence).alias("with_confidence"))
@@ -151,14 +156,13 @@ def metadata_quality_accuracy(predictions: DataFrame, repositories: DataFrame, l
                        F.try_divide(F.col("right").cast("double"), F.col("checked").cast("double")).alias("accuracy"))
 
 
-def repository_sectors(predictions: DataFrame) -> DataFrame:
-    """(agent, nwo, sector): the report sector of the most confident prediction that has one, ties by
+def repository_sectors(predictions: DataFrame, keys: list[str] = ["agent", "nwo"]) -> DataFrame:
+    """(agent, nwo, sector), or another choice of ``keys``: the report sector of the most confident prediction that has one, ties by
     the smaller sector; predictions without a confidence come last."""
-    rows = predictions.select("agent", "nwo", sector_of(normalize_code(F.col("predicted_naics"))).alias("sector"),
+    rows = predictions.select(*keys, sector_of(normalize_code(F.col("predicted_naics"))).alias("sector"),
                               F.when(~F.isnan("confidence"), -F.col("confidence")).alias("less"))
     best = F.min(F.struct(F.coalesce("less", F.lit(float("inf"))), "sector"))
-    return rows.where(F.col("sector").isNotNull()).groupBy("agent", "nwo").agg(best.alias("best")).select(
-        "agent", "nwo", "best.sector")
+    return rows.where(F.col("sector").isNotNull()).groupBy(*keys).agg(best.alias("best")).select(*keys, "best.sector")
 
 
 def sector_adoption_rate(first_use: DataFrame, predictions: DataFrame, crawled: DataFrame) -> DataFrame:
