@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators import adoption, comparisons
 from uptake.plans import comparison_jobs, export_jobs
-from uptake.sources.sinks import read_snapshot
+from uptake.sources.sinks import published, read_snapshot
 
 
 def test_sector_rate_moves_adopters_to_the_sector_of_their_agent(spark):
@@ -78,7 +78,8 @@ def test_per_agent_files_give_the_reports_of_the_tables(spark, small_dir, scratc
     assert {r.agent: r.status for r in found} == dict.fromkeys(agents[:3], "reported") | {"scribe": "skipped"}
     export_jobs.summary_statistics(spark, small_dir, f"{scratch}/tables")
     for report in ("industry_breakdown", "monthly_adoption", "confidence_stats"):
-        ours, theirs = (spark.read.option("header", True).csv(f"{scratch}/{side}/{report}") for side in ("out", "tables"))
+        ours, theirs = (spark.read.option("header", True).csv(published(spark, f"{scratch}/{side}/{report}"))
+                        for side in ("out", "tables"))
         assert ours.exceptAll(theirs).isEmpty() and theirs.where("agent != 'scribe'").exceptAll(ours).isEmpty()
     documents = export_jobs.published_series(spark, f"{scratch}/out/cumulative")
     assert {r.agent for r in documents.select("agent").distinct().collect()} == set(agents[:3])

@@ -106,6 +106,6 @@ def test_printed_numbers_round_as_reported(spark):
     df = spark.createDataFrame([(1, 16), (1, 3), (2, 3), (1, 8)], "a long, b long")
     assert [r.p for r in df.select(percent_1dp(F.col("a"), F.col("b")).alias("p")).collect()] == \
         ["6.2%", "33.3%", "66.7%", "12.5%"]
-    counts = spark.createDataFrame([(n,) for n in [999, 1000, 1250, 1150, 391492, 1_000_000, 2_345_678]], "n long")
+    counts = spark.createDataFrame([(n,) for n in [999, 1000, 1250, 1150, 1750, 1350, 391492, 1_000_000, 2_345_678, 1_234_250_000_000]], "n long")
     assert [r.s for r in counts.select(abbreviate_count(F.col("n")).alias("s")).collect()] == \
-        ["999", "1.0K", "1.3K", "1.2K", "391.5K", "1.0M", "2.3M"]
+        ["999", "1.0K", "1.3K", "1.1K", "1.8K", "1.4K", "391.5K", "1.0M", "2.3M", "1234250.0M"]

@@ -11,6 +11,7 @@ from uptake.operators import detection as det
 from uptake.plans import adoption_jobs, detection_jobs, evaluation_jobs, export_jobs, report_jobs
 from uptake.sources.documents import read_cumulative_documents
 from uptake.sources.intake import predictions_intake
+from uptake.sources.sinks import published
 from uptake.sources.tables import MissingColumnError, conform, read_table
 from uptake.sources.schemas import PREDICTIONS
 
@@ -163,7 +164,7 @@ def test_review_samples_have_exact_sizes(spark, sf_dir, scratch):
     out = evaluation_jobs.review_band_export(spark, sf_dir, n=20, seed=11, output_dir=scratch)
     got = {r.agent: r["count"] for r in out.groupBy("agent").count().collect()}
     assert got == {a: min(20, n) for a, n in per_agent.items()}
-    assert spark.read.option("header", True).csv(f"{scratch}/sample").count() == out.count()
+    assert spark.read.option("header", True).csv(published(spark, f"{scratch}/sample")).count() == out.count()
     sample = detection_jobs.detection_review_sample(spark, sf_dir, n=30, seed=2)
     counts = {r.agent: r["count"] for r in sample.groupBy("agent").count().collect()}
     volume = {r.agent: r.prs + r.commits for r in detection_jobs.detection_volume(spark, sf_dir).collect()}

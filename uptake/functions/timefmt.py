@@ -57,12 +57,19 @@ def percent_1dp(numerator: Column, denominator: Column) -> Column:
 
 
 def abbreviate_count(n: Column) -> Column:
-    """Below 1,000 the integer; then one decimal with 'K' or 'M', exact halves rounding up."""
-    dec = n.cast("decimal(38,0)")
-    thousands = F.round(dec / F.lit(1000), 1).cast("decimal(38,1)").cast("string")
-    millions = F.round(dec / F.lit(1_000_000), 1).cast("decimal(38,1)").cast("string")
+    """Below 1,000 the integer; then one decimal with 'K' or 'M', exact halves rounding up.
+
+    The quotient is a binary number, as in the dashboard: 1,150 gives '1.1K', since 1.15 in binary
+    lies just below the half, and 1,250 gives '1.3K'.
+    """
+    def tenths(unit: int) -> Column:
+        # only quarters are exact in binary; format_number rounds their halves to even, all else by the exact value
+        exact = F.round(n.cast("decimal(38,0)") / F.lit(unit), 1).cast("decimal(38,1)").cast("string")
+        return F.when(n % (unit // 4) == 0, exact).otherwise(
+            F.replace(F.format_number(n.cast("double") / unit, 1), F.lit(","), F.lit("")))
+
     return (
         F.when(n < 1000, n.cast("string"))
-        .when(n < 1_000_000, F.concat(thousands, F.lit("K")))
-        .otherwise(F.concat(millions, F.lit("M")))
+        .when(n < 1_000_000, F.concat(tenths(1000), F.lit("K")))
+        .otherwise(F.concat(tenths(1_000_000), F.lit("M")))
     )

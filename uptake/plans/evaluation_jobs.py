@@ -10,7 +10,7 @@ from uptake.operators import detection as dt
 from uptake.operators import evaluation as ev
 from uptake.operators import modeling as md
 from uptake.session import checkpointed, work_dir
-from uptake.sources.sinks import free_path, materialize, write_csv, write_snapshot
+from uptake.sources.sinks import materialize, save_model, write_csv, write_snapshot
 from uptake.sources.tables import read_table
 
 
@@ -49,9 +49,7 @@ def confidence_calibration(spark: SparkSession, tables_dir: str, output_dir: str
     out = output_dir or work_dir(spark, "confidence_calibration")
     predictions = read_table(spark, tables_dir, "predictions")
     model = ev.fit_calibration(ev.calibration_pairs(predictions, read_table(spark, tables_dir, "verified_labels")))
-    path = free_path(spark, f"{out}/model")
-    model.write().save(path)
-    saved = IsotonicRegressionModel.load(path)
+    saved = IsotonicRegressionModel.load(save_model(spark, model, f"{out}/model"))
     return materialize(ev.apply_calibration(saved, predictions), f"{out}/calibrated")
 
 
@@ -76,9 +74,7 @@ def industry_classification(spark: SparkSession, tables_dir: str, output_dir: st
                                              "needs_review BOOLEAN")
         raise ValueError("no labelled repository in the train split; the classifier cannot be fitted")
     model = md.fit_classifier(texts, split)
-    path = free_path(spark, f"{out}/model")
-    model.write().save(path)
-    saved = PipelineModel.load(path)
+    saved = PipelineModel.load(save_model(spark, model, f"{out}/model"))
     return materialize(md.score_repositories(saved, texts), f"{out}/predictions")
 
 

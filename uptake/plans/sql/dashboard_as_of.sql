@@ -30,7 +30,11 @@ SELECT c.agent, min(c.month) AS first_month, max(c.month) AS last_month,
        count(DISTINCT c.month)::INTEGER AS n_months, count(DISTINCT c.code)::INTEGER AS n_sectors,
        t.total_repos, t.top_sector,
        CASE WHEN t.total_repos < 1000 THEN t.total_repos::VARCHAR
-            WHEN t.total_repos < 1000000 THEN round(t.total_repos::DECIMAL(38, 3) / 1000, 1)::DECIMAL(38, 1)::VARCHAR || 'K'
-            ELSE round(t.total_repos::DECIMAL(38, 6) / 1000000, 1)::DECIMAL(38, 1)::VARCHAR || 'M' END AS total_label
+            WHEN t.total_repos < 1000000 THEN CASE WHEN t.total_repos % 250 = 0
+                THEN round(t.total_repos::DECIMAL(38, 3) / 1000, 1)::DECIMAL(38, 1)::VARCHAR
+                ELSE printf('%.1f', t.total_repos::DOUBLE / 1000) END || 'K'
+            ELSE CASE WHEN t.total_repos % 250000 = 0
+                THEN round(t.total_repos::DECIMAL(38, 6) / 1000000, 1)::DECIMAL(38, 1)::VARCHAR
+                ELSE printf('%.1f', t.total_repos::DOUBLE / 1000000) END || 'M' END AS total_label
 FROM cum c JOIN tot t ON t.agent = c.agent
 GROUP BY c.agent, t.total_repos, t.top_sector

@@ -1,6 +1,6 @@
 """Cumulative adoption documents: one JSON object per agent.
 
-Documents are written under ``{folder}/agent=<agent>/`` so that the agent
+Documents are written as versions of a folder, each in its ``agent=<agent>/``, so that the agent
 is recovered from where a document lies when it is read back. Published ones may also lie in one
 folder, as ``<agent>_cumulative.json``.
 """
@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from uptake.sources.schemas import CUMULATIVE_DOCUMENT
-from uptake.sources.sinks import free_path
+from uptake.sources.sinks import new_version, published
 
 
 def write_cumulative_documents(documents: DataFrame, folder: str) -> str:
     """Write one document per agent (keys months, industries, total_repos); return their folder,
-    the next free name if an earlier run wrote to ``folder``.
+    the next version under ``folder``.
 
     Each agent's single row goes to its own folder; a document is one JSON
     line of bounded size (months x codes), so one task per agent is cheap.
     """
-    folder = free_path(documents.sparkSession, folder)
+    folder = new_version(documents.sparkSession, folder)
     (documents.select("agent", "months", "industries", "total_repos")
         .repartition("agent")
         .write.mode("errorifexists").partitionBy("agent").json(folder))
@@ -33,10 +33,11 @@ def read_cumulative_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One document per file, indented or on one line, by the declared nested schema.
 
     ``agent`` comes from the folder (``agent=<agent>``) or the file name (``<agent>_cumulative.json``).
-    A file that isn't a whole document fails the read.
+    Of a folder with versions the newest is read. A file that isn't a whole document fails the read.
     """
     schema = StructType([*CUMULATIVE_DOCUMENT.fields, StructField("agent", StringType())])
-    documents = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(folder)
+    documents = spark.read.schema(schema).option("multiLine", True).option("mode", "FAILFAST").json(
+        published(spark, folder))
     # file paths come percent-encoded
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     named = F.nullif(F.regexp_extract(path, r"([^/]+)_cumulative\.json$", 1), F.lit(""))

@@ -1,11 +1,13 @@
-"""Writers: CSV reports, JSON documents and versioned table snapshots.
+"""Writers: CSV reports, models and table snapshots, all as versions.
 
-A snapshot is a folder ``{root}/version-{N:010d}-{run}`` written by one
+A version is a folder ``{root}/version-{N:010d}-{run}`` written by one
 Spark job. Spark writes ``_SUCCESS`` only after the job commits, so a
 version becomes visible to readers atomically, and a stopped write leaves
 an incomplete folder that readers ignore. Replacing a table is writing the
 next version; nothing is deleted, so a reader never sees a half-replaced
 table and a rerun can always be compared with the previous version.
+Reports, documents and models work the same way: ``published`` names the
+folder with the newest one.
 """
 
 from __future__ import annotations
@@ -24,16 +26,6 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
-def free_path(spark: SparkSession, path: str) -> str:
-    """``path``, or ``path-2``, ``path-3`` and so on if a run wrote there before: nothing is replaced."""
-    fs, _, jvm = _fs(spark, path)
-    tried, n = path, 1
-    while fs.exists(jvm.org.apache.hadoop.fs.Path(tried)):
-        n += 1
-        tried = f"{path}-{n}"
-    return tried
-
-
 def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: version number -> folder."""
     fs, jroot, jvm = _fs(spark, root)
@@ -56,6 +48,29 @@ def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     return n, versions[n]
 
 
+def published(spark: SparkSession, root: str) -> str:
+    """The folder of the newest complete version under ``root``; ``root`` itself if it holds none."""
+    latest = latest_version(spark, root)
+    return latest[1] if latest else root
+
+
+def new_version(spark: SparkSession, root: str, version: int | None = None) -> str:
+    """A folder, not written yet, for the next (or the given) version under ``root``."""
+    if version is None:
+        version = max(complete_versions(spark, root), default=0) + 1
+    return f"{root.rstrip('/')}/version-{version:010d}-{uuid.uuid4().hex[:8]}"
+
+
+def save_model(spark: SparkSession, model, root: str) -> str:
+    """Save an MLlib model as the next version under ``root`` and return its folder."""
+    path = new_version(spark, root)
+    model.write().save(path)
+    # a model is several writes, so it is marked as complete after the last one
+    fs, marker, _ = _fs(spark, f"{path}/_SUCCESS")
+    fs.create(marker).close()
+    return path
+
+
 def write_snapshot(df: DataFrame, root: str, version: int | None = None,
                    partition_by: list[str] | None = None) -> str:
     """Publish ``df`` as the next (or the given) version of the table at ``root``.
@@ -65,12 +80,9 @@ def write_snapshot(df: DataFrame, root: str, version: int | None = None,
     restart) idempotent.
     """
     spark = df.sparkSession
-    versions = complete_versions(spark, root)
-    if version is None:
-        version = max(versions, default=0) + 1
-    elif version in versions:
-        return versions[version]
-    path = f"{root.rstrip('/')}/version-{version:010d}-{uuid.uuid4().hex[:8]}"
+    if version is not None and (written := complete_versions(spark, root).get(version)):
+        return written
+    path = new_version(spark, root, version)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -101,12 +113,12 @@ def materialize(df: DataFrame, root: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
-def write_csv(df: DataFrame, path: str, headers: dict[str, str],
+def write_csv(df: DataFrame, root: str, headers: dict[str, str],
               partition_by: str | None = None, order_by: list | None = None) -> str:
-    """Write a report as CSV with a header line and no index column; return its folder.
+    """Write a report as CSV with a header line and no index column, as the next version under ``root``;
+    return its folder.
 
-    Values keep their outer white space, and quotes are doubled, as CSV readers expect. A folder
-    that an earlier run wrote stays: the report then goes to the next free name.
+    Values keep their outer white space, and quotes are doubled, as CSV readers expect.
 
     ``headers`` maps columns to display names and fixes their order. With
     ``partition_by`` each value gets its own folder (``agent=scribe/``) and
@@ -114,7 +126,7 @@ def write_csv(df: DataFrame, path: str, headers: dict[str, str],
     aggregates, so one partition per value stays small.
     """
     cols = [df[c].alias(h) for c, h in headers.items()]
-    path = free_path(df.sparkSession, path)
+    path = new_version(df.sparkSession, root)
     options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
     if partition_by:
         out = df.repartition(partition_by).sortWithinPartitions(partition_by, *(order_by or []))
