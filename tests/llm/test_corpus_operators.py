@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 from collections import Counter
 
 import numpy as np
@@ -42,6 +43,20 @@ def test_word_encoder_equals_the_tokenizer(tokenizer):
         assert encoder.count(text) == len(expected_ids(tokenizer, text))
 
 
+def test_word_table_keeps_no_long_words_and_empties_when_idle(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE", 0.05)
+    encoder = tokens.WordEncoder(tokenizer)
+    # made up for the test: text without blanks
+    texts = ["一二三四五六七八九十" * 300 + str(i) for i in range(50)] + ["a plain text of words"]
+    with encoder:
+        for text in texts:
+            for _ in range(2):
+                encoder.ids("x " + text)
+        assert sorted(encoder._words) == ["a", "of", "plain", "text", "words"]
+    time.sleep(0.5)
+    assert not encoder._words and encoder.ids("x y") == encoder._encode("x y")
+
+
 def test_word_encoder_forgets_words_and_learns_them_again(tokenizer, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_WORDS", 5)
     encoder = tokens.WordEncoder(tokenizer)
@@ -232,3 +247,29 @@ def test_empty_tables(spark, odd_docs, tokenizer, scratch):
              decontamination.contaminated_passages(odd_docs, items), decontamination.contaminated_passages(none, items),
              licenses.scan_licenses(none.selectExpr("source AS path", "text"))]
     assert all(df.isEmpty() for df in empty)
+
+
+def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, small_dir, scratch):
+    import corpus_pipeline
+
+    columns = ["doc_id", "text", "lang", "source"]
+    given = spark.read.parquet(f"{small_dir}/documents.parquet").select(*columns)
+    benchmark = spark.read.parquet(f"{small_dir}/benchmark.parquet")
+    item = max((row.text for row in benchmark.collect() if row.text), key=len)
+    good = jobs.document_quality(spark, small_dir).where("kept AND n_words BETWEEN 150 AND 400").select("doc_id")
+    clean = given.join(good, "doc_id").where("lang = 'en'").orderBy("doc_id").first()
+    # made up for the test: a copy, a text around a benchmark item, noise and an empty text
+    words = clean.text.split()
+    rows = [(-1, clean.text, "en", "x"), (-2, " ".join(words[60:] + [item] + words[:60]), "en", "x"),
+            (-3, "# $ % & | " * 80, "en", "x"), (-4, None, None, None)]
+    given.where(f"doc_id != {clean.doc_id}").unionByName(spark.createDataFrame(rows, given.schema)).unionByName(
+        spark.createDataFrame([(-5, clean.text, "en", "x")], given.schema)).write.parquet(f"{scratch}/documents.parquet")
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    placed = corpus_pipeline.run(spark, scratch).collect()
+    kept = {row.doc_id for row in placed}
+    assert -5 in kept and not kept & {-1, -2, -3, -4}, "of copies the one with the smallest id stays"
+    assert len(kept) > 0.5 * given.count()
+    used = Counter()
+    for row in placed:
+        used[row.sequence_id] += row.length
+    assert max(used.values()) <= 2048 and len(used) <= sum(used.values()) / 2048 * 1.05 + 1

@@ -56,9 +56,10 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    pieces = packing.tokenized_pieces(docs, default_tokenizer())
-    return packing.place_pieces(pieces.select(
-        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    pieces = packing.tokenized_pieces(docs, default_tokenizer()).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    # written here, so that a task runs one Python worker at a time
+    return packing.place_pieces(materialize(pieces, work_dir(docs.sparkSession, "tokenized-pieces")))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,17 +29,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer_path: str, size: int = 2048, end
     end = np.uint32(end_id).astype("<u4").tobytes()
 
     def pieces(batches):
-        encoder = word_encoder(tokenizer_path)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.ids(text.as_py()) + end
-                cuts = [0, *range((len(ids) // 4 - 1) % size + 1, len(ids) // 4 + 1, size)]
-                rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
-            if not rows:
-                continue
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)
+        with word_encoder(tokenizer_path) as encoder:
+            for batch in batches:
+                rows = []
+                for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                    ids = encoder.ids(text.as_py()) + end
+                    cuts = [0, *range((len(ids) // 4 - 1) % size + 1, len(ids) // 4 + 1, size)]
+                    rows += [(doc_id, i, a, b - a, ids[4 * a:4 * b]) for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                if not rows:
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(values, kind) for values, kind in zip(zip(*rows), schema.types)], schema=schema)
 
     schema = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()),
                         ("length", pa.int64()), ("ids", pa.binary())])

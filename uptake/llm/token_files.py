@@ -58,7 +58,6 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def blocks(batches):
-        encoder = word_encoder(tokenizer_path)
         frame = zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(dictionary)).compress
         start, ids, counts, ends, frames = 0, [], [], [0], []
 
@@ -67,16 +66,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
                 "file": part, "start": start, "ids": ids, "counts": counts, "ends": ends[1:],
                 "frames": b"".join(frames), "dictionary": digest}], schema)
 
-        for batch in batches:
-            for part, doc_id, text in zip(*batch.columns):
-                part, stored = part.as_py(), _stored(encoder.ids(text.as_py()), width, end_id)
-                ids.append(doc_id.as_py())
-                counts.append(len(stored) // int(width[-1]))
-                frames.append(frame(stored))
-                ends.append(ends[-1] + len(frames[-1]))
-                if ends[-1] >= BLOCK_BYTES:
-                    yield block()
-                    start, ids, counts, ends, frames = start + sum(counts), [], [], [0], []
+        with word_encoder(tokenizer_path) as encoder:
+            for batch in batches:
+                for part, doc_id, text in zip(*batch.columns):
+                    part, stored = part.as_py(), _stored(encoder.ids(text.as_py()), width, end_id)
+                    ids.append(doc_id.as_py())
+                    counts.append(len(stored) // int(width[-1]))
+                    frames.append(frame(stored))
+                    ends.append(ends[-1] + len(frames[-1]))
+                    if ends[-1] >= BLOCK_BYTES:
+                        yield block()
+                        start, ids, counts, ends, frames = start + sum(counts), [], [], [0], []
         if ids:
             yield block()
 

@@ -11,6 +11,7 @@ import json
 from array import array
 from collections import Counter
 from functools import lru_cache
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-#: Words a worker learns before the older half of its table goes (about 250 MB in all).
-MAX_WORDS = 600_000
+#: Words a worker learns before the older half of its table goes, and their length at most. Together they
+#: bound the table: 180 MB for ordinary words. Text without blanks is one long word, which isn't kept.
+MAX_WORDS, MAX_LENGTH = 600_000, 40
+#: Seconds without a task after which a worker forgets its words.
+IDLE = 1.5
 #: Marks words whose ids depend on their neighbours.
 _NEEDS_CONTEXT = b"?"
 
@@ -61,6 +65,21 @@ class WordEncoder:
         self._tails: dict[str, bytes] = {}
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._idle: Timer | None = None
+
+    def __enter__(self) -> WordEncoder:
+        """Words stay known from task to task, but not while a worker has other work."""
+        if self._idle:
+            self._idle.cancel()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._idle = Timer(IDLE, self.forget)
+        self._idle.daemon = True
+        self._idle.start()
+
+    def forget(self) -> None:
+        self._words, self._older = {}, {}
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -93,7 +112,9 @@ class WordEncoder:
                 if found[i] is None:
                     ids = known.get(word)
                     if ids is None:
-                        ids = known[word] = self._older.get(word) or self._word(word)
+                        ids = self._older.get(word) or self._word(word)
+                        if len(word) <= MAX_LENGTH:
+                            known[word] = ids
                     found[i] = ids
         return found
 
@@ -120,7 +141,7 @@ class WordEncoder:
 
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """The encoder of this worker process, which keeps its words from task to task."""
+    """The encoder of this worker process."""
     return WordEncoder(path)
 
 
@@ -132,11 +153,11 @@ def token_counts(docs: DataFrame, tokenizer_path: str, limit: int = 512) -> Data
     empty, repeated rows stay, other columns are dropped.
     """
     def count(batches):
-        encoder = word_encoder(tokenizer_path)
-        for batch in batches:
-            counts = [encoder.count(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
+        with word_encoder(tokenizer_path) as encoder:
+            for batch in batches:
+                counts = [encoder.count(text.as_py()) for text in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(2), pa.array(counts, pa.int64())], ["doc_id", "n_bytes", "n_tokens"])
 
     text = F.coalesce("text", F.lit(""))
     slim = docs.select("doc_id", text.alias("text"), F.octet_length(text).cast("long").alias("n_bytes"))
