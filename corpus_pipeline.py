@@ -2,6 +2,8 @@
 
 ``STAGES`` names the steps in order. Each function takes the session, the documents that the step
 before kept and the folder of tables, and returns a DataFrame; all but the last return documents.
+Documents need the columns doc_id, text and lang; others come along. Rows that share a doc_id stay or go
+together where a step compares documents.
 ``run`` writes each result and reads it back, so a lost executor never costs more than one step.
 """
 
@@ -25,8 +27,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     cut = line_dedup.remove_repeated_lines(docs)
     emptied = (F.col("n_deleted") > 0) & ~F.col("text").rlike(r"[^\x20\x09-\x0D]")
     kept = cut.where(~F.coalesce(emptied, F.lit(False)))
-    return kept.withColumn("n_chars", F.when(F.col("n_deleted") > 0, F.char_length("text").cast("long"))
-                           .otherwise(F.col("n_chars"))).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col("n_deleted") > 0, F.char_length("text").cast("long"))
+                               .otherwise(F.col("n_chars")))
+    return kept.select(*docs.columns)
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
