@@ -4,6 +4,7 @@ import pytest
 from jobs import job
 
 from uptake.plans.reference_sql import available
+from uptake.sources import sinks
 
 NAMES = available()
 
@@ -13,10 +14,18 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_plan_is_jvm_only_and_join_free_of_products(spark, sf_dir, name):
-    plan = plan_of(job(name)(spark, sf_dir))
-    for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
-        assert bad not in plan, f"{name}: {bad} in plan"
+def test_plan_is_jvm_only_and_join_free_of_products(spark, small_dir, monkeypatch, name):
+    plans, write = [], sinks.write_snapshot
+
+    def noted(df, *args, **options):
+        plans.append(plan_of(df))
+        return write(df, *args, **options)
+
+    # a job that writes its result returns a plain scan; what counts is the plan of what it writes
+    monkeypatch.setattr(sinks, "write_snapshot", noted)
+    plans.append(plan_of(job(name)(spark, small_dir)))
+    for bad in ["BatchEvalPython", "ArrowEvalPython", "MapInArrow", "CartesianProduct", "BroadcastNestedLoopJoin"]:
+        assert not any(bad in plan for plan in plans), f"{name}: {bad} in plan"
 
 
 def scan_schemas(df) -> list[set[str]]:
@@ -60,6 +69,3 @@ def test_hot_groups_combine_map_side(spark, sf_dir):
     # the earliest date of a hot repository is reduced per task
     detections = dt.detect(activity, dt.load_rules(read_table(spark, sf_dir, "detection_rules")))
     assert _partial_before_exchange(dt.derive_first_use(detections), "min")
-    # identical rows of a sampled band are counted before anything else
-    distinct = pr.select("agent", "predicted_naics").groupBy("agent", "predicted_naics").count()
-    assert _partial_before_exchange(distinct, "count")

@@ -37,38 +37,49 @@ def _stream_from(spark, folder, parts, root, make):
 
 
 def test_dedup_stream_restarts(spark, sf_dir, delivery_dir, scratch):
+    from uptake.streaming.activity_streams import dedup_stream
+
     def run(folder):
-        from uptake.streaming.activity_streams import dedup_stream
-        return dedup_stream(spark, folder, f"{scratch}/table", f"{scratch}/checkpoint", files_per_batch=1,
-                            compact_every=2)
+        return dedup_stream(spark, folder, f"{scratch}/table", files_per_batch=1)
 
     _stream_from(spark, delivery_dir, [1, 2, 3], scratch, run)
     final = _stream_from(spark, delivery_dir, [4, 5, 6], scratch, run)
     batch = dt.current_versions(spark.read.schema(ACTIVITY).parquet(f"{sf_dir}/activity.parquet"))
     assert spark_rows(final) == spark_rows(batch)
-    # a rerun with nothing new changes nothing
+    # a rerun with nothing new changes nothing, and no delivery was taken twice
     assert spark_rows(run(f"{scratch}/in")) == spark_rows(batch)
-    # six batches with compaction every two: three bases, each folding its change sets
-    from uptake.sources.sinks import complete_versions
-    assert sorted(complete_versions(spark, f"{scratch}/table/base")) == [2, 4, 6]
-    assert sorted(complete_versions(spark, f"{scratch}/table/changes")) == [1, 2, 3, 4, 5, 6]
+    assert spark.read.parquet(f"{scratch}/table/deliveries").count() == spark.read.parquet(f"{sf_dir}/activity.parquet").count()
 
 
-def test_detection_streams_restart(spark, sf_dir, delivery_dir, scratch):
-    rules = dt.load_rules(spark.read.parquet(f"{sf_dir}/detection_rules.parquet"))
-    from uptake.streaming import activity_streams as acs
+@pytest.mark.parametrize("name", ["detection_volume", "first_use", "usage_sessions"])
+def test_detection_streams_restart(spark, sf_dir, delivery_dir, scratch, name):
+    job = getattr(stream_jobs, f"{name}_stream")
 
     def run(folder):
-        return acs.detection_state_stream(
-            spark, folder, rules, scratch, f"{scratch}/checkpoint",
-            {"volume": dt.detection_volume, "first_use": dt.derive_first_use}, files_per_batch=2)
+        return job(spark, folder, f"{scratch}/work")
 
+    os.makedirs(f"{scratch}/in")
+    shutil.copytree(f"{delivery_dir}/detection_rules.parquet", f"{scratch}/in/detection_rules.parquet")
     # the newest deliveries come first
-    _stream_from(spark, delivery_dir, [6, 5], scratch, run)
-    out = _stream_from(spark, delivery_dir, [3, 4, 1, 2], scratch, run)
-    assert spark_rows(out["volume"]) == spark_rows(detection_jobs.detection_volume(spark, sf_dir))
-    assert spark_rows(out["first_use"]) == spark_rows(
-        detection_jobs.first_use_derivation(spark, sf_dir))
+    early = spark_rows(_stream_from(spark, delivery_dir, [6, 5], scratch, run))
+    out = spark_rows(_stream_from(spark, delivery_dir, [3, 4, 1, 2], scratch, run))
+    assert out == spark_rows(job(spark, sf_dir)) != early
+    batch = {"detection_volume": detection_jobs.detection_volume, "first_use": detection_jobs.first_use_derivation}
+    if name in batch:
+        assert out == spark_rows(batch[name](spark, sf_dir))
+
+
+def test_sessions_end_after_a_gap(spark):
+    from pyspark.sql import functions as F
+
+    from uptake.operators.sessions import usage_sessions
+    uses = [("x", "a", "2025-01-01T00:00:00Z", "p"), ("x", "a", "2025-01-08T00:00:00Z", "q"), ("x", "a", "2025-01-08T00:00:00Z", None),
+            ("x", "a", "2025-01-15T00:00:00.000001Z", "p"), ("x", "a", "2025-01-16T00:00:00Z", "P"), ("x", "b", "2025-01-02T00:00:00Z", None),
+            ("y", "a", "2025-01-02T00:00:00Z", "p"), ("x", "a", "2023-01-01T00:00:00Z", "p"), ("x", None, "2025-01-01T00:00:00Z", "p")]
+    table = spark.createDataFrame(uses, "agent string, nwo string, ts string, author string").withColumn("ts", F.col("ts").cast("timestamp"))
+    rows = usage_sessions(table).select("agent", "nwo", F.date_format("started_at", "MM-dd"), F.date_format("ended_at", "MM-dd"), "uses", "authors")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("x", "a", "01-01", "01-08", 3, 2), ("x", "a", "01-15", "01-16", 2, 2), ("x", "b", "01-02", "01-02", 1, 0), ("y", "a", "01-02", "01-02", 1, 1)]
 
 
 def test_monthly_adoption_stream_restarts(spark, sf_dir, scratch):

@@ -120,29 +120,38 @@ def current_versions(activity: DataFrame) -> DataFrame:
     )
 
 
-def detect(activity: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Detections: one row per current activity version and matching agent.
-
-    Columns: activity_id, agent, nwo, kind, ts, counts_for_first_use, rule_ids.
-    Each delivery is reduced to (activity_id, ingested_at, match record or
-    null) before the shuffle, so message text never reaches it, and a later
-    version that matches nothing still hides an earlier matching one.
-    """
+def tag_deliveries(activity: DataFrame, rules: list[Rule], also: tuple[str, ...] = ()) -> DataFrame:
+    """Each delivery as (activity_id, ingested_at, hit); ``hit`` is null where no rule matches, and message
+    text isn't part of it. Columns named in ``also`` come along in it."""
     matched = activity.select(
-        "activity_id", "ingested_at", "nwo", "kind", "ts", match_expression(rules).alias("m"))
-    tagged = matched.select(
+        "activity_id", "ingested_at", "nwo", "kind", "ts", *also, match_expression(rules).alias("m"))
+    return matched.select(
         "activity_id", "ingested_at",
-        F.when(F.size("m") > 0, F.struct("nwo", "kind", "ts", "m")).alias("hit"),
+        F.when(F.size("m") > 0, F.struct("nwo", "kind", "ts", *also, "m")).alias("hit"),
     )
+
+
+def current_detections(tagged: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Detections of the latest version of each activity in ``tagged``; a version that matches nothing
+    still hides an earlier matching one."""
     current = tagged.groupBy("activity_id").agg(F.max_by("hit", "ingested_at").alias("hit"))
     return (
         current.where(F.col("hit").isNotNull())
-        .select("activity_id", "hit.nwo", "hit.kind", "hit.ts", F.explode("hit.m").alias("d"))
+        .select("activity_id", "hit.*", F.explode("hit.m").alias("d"))
         .select("activity_id", "d.agent", "nwo", "kind", "ts",
-                "d.counts_for_first_use", F.col("d.rule_ids").cast("array<bigint>").alias("rule_ids"))
+                "d.counts_for_first_use", F.col("d.rule_ids").cast("array<bigint>").alias("rule_ids"), *also)
     )
 
 
+def detect(activity: DataFrame, rules: list[Rule]) -> DataFrame:
+    """Detections: one row per current activity version and matching agent.
+
+    Columns: activity_id, agent, nwo, kind, ts, counts_for_first_use, rule_ids.
+    Each delivery is reduced to its match record before the shuffle, so message text never reaches it.
+    """
+    return current_detections(tag_deliveries(activity, rules))
+
+
 def in_period(ts: Column, start: str, end: str) -> Column:
     return (ts >= utc_timestamp(start)) & (ts < utc_timestamp(end))
 

@@ -26,6 +26,11 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jpath, _ = _fs(spark, path)
+    return fs.exists(jpath)
+
+
 def complete_versions(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: version number -> folder."""
     fs, jroot, jvm = _fs(spark, root)

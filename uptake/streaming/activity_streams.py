@@ -1,31 +1,19 @@
 """Structured Streaming jobs over activity deliveries.
 
-Activity files are read as a file stream. Each micro-batch publishes
-version ``b + 1`` of its outputs as versioned snapshots
-(``uptake.sources.sinks``). A batch replayed after a stop finds its
-version already committed and is skipped, and the streaming checkpoint
-records which files were consumed, so a restart neither loses nor
-double-counts rows. Late deliveries are always accepted: what counts is
-the current version per activity_id, so a row that arrives months late
-still replaces or lowers what it should.
+Activity files are a file stream. Each batch appends what later steps need to a table (Spark's file sink),
+and the stream's checkpoint and the sink's own log record what has arrived: a restart neither loses nor
+repeats a row. What counts is the current version of each commit or pull request, chosen when the table is
+read. So files may arrive in any order, a row that comes months late still counts, and a batch never costs
+more than the rows it brings.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from uptake.operators import detection as dt
 from uptake.sources.schemas import ACTIVITY
-from uptake.sources.sinks import complete_versions, read_snapshot, write_snapshot
-
-
-STATE_SCHEMA = (
-    "activity_id BIGINT, ingested_at TIMESTAMP, hit STRUCT<nwo: STRING, kind: STRING, ts: TIMESTAMP, "
-    "m: ARRAY<STRUCT<agent: STRING, rule_ids: ARRAY<BIGINT>, counts_for_first_use: BOOLEAN>>>"
-)
+from uptake.sources.sinks import path_exists
 
 
 def activity_stream(spark: SparkSession, folder: str, file_glob: str = "activity*.parquet",
@@ -37,132 +25,30 @@ def activity_stream(spark: SparkSession, folder: str, file_glob: str = "activity
     return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")  # files, or folders of files
 
 
-def _previous(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    """The committed version written by the batch before ``batch_id`` (or earlier)."""
-    versions = {v: p for v, p in complete_versions(spark, root).items() if v <= batch_id}
-    if not versions:
-        return None
-    return spark.read.parquet(versions[max(versions)])
-
-
-def _run(stream: DataFrame, checkpoint: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    query = (stream.writeStream.foreachBatch(on_batch)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+def landed(stream: DataFrame, root: str) -> DataFrame:
+    """Append all that is new in ``stream`` to the table under ``root``; return the whole table."""
+    query = (stream.writeStream.format("parquet").option("path", f"{root}/deliveries")
+             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
+    spark = stream.sparkSession
+    if not path_exists(spark, f"{root}/deliveries"):
+        return spark.createDataFrame([], stream.schema)
+    return spark.read.schema(stream.schema).parquet(f"{root}/deliveries")
 
 
-def current_activity(spark: SparkSession, table_root: str, upto: int | None = None) -> DataFrame | None:
-    """The current-version table: the latest compacted base plus the change
-    sets written after it (up to version ``upto``), de-duplicated by id."""
-    bases = {v: p for v, p in complete_versions(spark, f"{table_root}/base").items()
-             if upto is None or v <= upto}
-    base_version = max(bases, default=0)
-    changes = [p for v, p in complete_versions(spark, f"{table_root}/changes").items()
-               if v > base_version and (upto is None or v <= upto)]
-    paths = ([bases[base_version]] if bases else []) + changes
-    if not paths:
-        return None
-    return dt.current_versions(spark.read.schema(ACTIVITY).parquet(*paths))
-
-
-def dedup_stream(spark: SparkSession, folder: str, table_root: str, checkpoint: str,
-                 file_glob: str = "activity*.parquet", files_per_batch: int | None = None,
-                 compact_every: int = 8) -> DataFrame:
-    """Keep the current version of every activity as deliveries stream in; returns the table.
-
-    A batch costs what it brings: its own latest version per id is appended
-    as change set ``batch_id + 1``. Every ``compact_every`` batches the base
-    and the change sets since are folded into a new base, so readers never
-    merge more than that many change sets. Choosing the latest version is
-    order-free, so late or out-of-order deliveries are handled, and a
-    replayed batch finds its versions committed and writes nothing.
-    """
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version not in complete_versions(spark, f"{table_root}/changes"):
-            write_snapshot(dt.current_versions(batch), f"{table_root}/changes", version=version)
-        if version % compact_every == 0 and version not in complete_versions(spark, f"{table_root}/base"):
-            write_snapshot(current_activity(spark, table_root, upto=version), f"{table_root}/base",
-                           version=version)
-
-    _run(activity_stream(spark, folder, file_glob, files_per_batch), checkpoint, on_batch)
-    current = current_activity(spark, table_root)
-    return current if current is not None else spark.createDataFrame([], ACTIVITY)
-
-
-def _current_detection_rows(state: DataFrame) -> DataFrame:
-    """Detections from the light per-activity state (latest version per id)."""
-    return (
-        state.where(F.col("hit").isNotNull())
-        .select("activity_id", "hit.nwo", "hit.kind", "hit.ts", F.explode("hit.m").alias("d"))
-        .select("activity_id", "d.agent", "nwo", "kind", "ts", "d.counts_for_first_use", "d.rule_ids")
-    )
+def dedup_stream(spark: SparkSession, folder: str, root: str, file_glob: str = "activity*.parquet",
+                 files_per_batch: int | None = None) -> DataFrame:
+    """The current version of every activity, after all deliveries so far."""
+    return dt.current_versions(landed(activity_stream(spark, folder, file_glob, files_per_batch), root))
 
 
-def detection_state_stream(spark: SparkSession, folder: str, rules: list[dt.Rule], state_root: str,
-                           checkpoint: str, outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                           file_glob: str = "activity*.parquet",
-                           files_per_batch: int | None = None) -> dict[str, DataFrame]:
-    """Maintain the light detection state per activity_id and derived output tables.
+def detection_stream(spark: SparkSession, folder: str, rules: list[dt.Rule], root: str,
+                     file_glob: str = "activity*.parquet", files_per_batch: int | None = None,
+                     also: tuple[str, ...] = ()) -> DataFrame:
+    """Detections after all deliveries so far, with the columns ``also`` of their activity.
 
-    The state holds, per activity, the latest delivery's ingested_at and its
-    match record, null where no rule matches; message text never enters it.
-    Versions that match nothing stay, so that an older matching one which
-    arrives in a later file doesn't count again: files may come in any order.
-    ``outputs`` maps an output table name to a function of the
-    current detections; each output is republished per batch under
-    ``{state_root}/{name}``.
+    Rules are matched once, when a row arrives, and message text isn't kept. Rows that match nothing stay, as
+    they may replace an older version that did.
     """
-    base = state_root.rstrip("/")
-    state_table = f"{base}/state"
-
-    def tag(batch: DataFrame) -> DataFrame:
-        matched = batch.select("activity_id", "ingested_at", "nwo", "kind", "ts",
-                               dt.match_expression(rules).alias("m"))
-        return matched.select(
-            "activity_id", "ingested_at",
-            F.when(F.size("m") > 0, F.struct("nwo", "kind", "ts", "m")).alias("hit"))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("activity_id").agg(
-            F.max_by(F.struct("ingested_at", "hit"), "ingested_at").alias("v")).select("activity_id", "v.*")
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version not in complete_versions(spark, state_table):
-            fresh = latest(tag(batch))
-            prev = _previous(spark, state_table, batch_id)
-            merged = fresh if prev is None else latest(prev.unionByName(fresh))
-            write_snapshot(merged, state_table, version=version)
-        state = spark.read.parquet(complete_versions(spark, state_table)[version])
-        detections = _current_detection_rows(state)
-        for name, build in outputs.items():
-            write_snapshot(build(detections), f"{base}/{name}", version=version)
-
-    _run(activity_stream(spark, folder, file_glob, files_per_batch), checkpoint, on_batch)
-    # before any batch has run, each output is its job applied to no detections
-    no_detections = _current_detection_rows(spark.createDataFrame([], STATE_SCHEMA))
-    out = {}
-    for name, build in outputs.items():
-        table = read_snapshot(spark, f"{base}/{name}")
-        out[name] = table if table is not None else build(no_detections)
-    return out
-
-
-def detection_volume_stream(spark: SparkSession, folder: str, rules: list[dt.Rule], root: str,
-                            checkpoint: str, **kw) -> DataFrame:
-    """Running per-agent PR, commit and repository counts over the activity stream."""
-    out = detection_state_stream(spark, folder, rules, root, checkpoint,
-                                 {"detection_volume": dt.detection_volume}, **kw)
-    return out["detection_volume"]
-
-
-def first_use_stream(spark: SparkSession, folder: str, rules: list[dt.Rule], root: str,
-                     checkpoint: str, start: str = dt.COLLECTION_START, end: str = dt.COLLECTION_END,
-                     **kw) -> DataFrame:
-    """First-use dates kept current as attributed activity streams in."""
-    out = detection_state_stream(
-        spark, folder, rules, root, checkpoint,
-        {"first_use": lambda d: dt.derive_first_use(d, start, end)}, **kw)
-    return out["first_use"]
+    stream = activity_stream(spark, folder, file_glob, files_per_batch)
+    return dt.current_detections(landed(dt.tag_deliveries(stream, rules, also), root), also)

@@ -1,11 +1,9 @@
 """Monthly adoptions per agent and sector, updated as first-use rows stream in.
 
-First-use files are a file stream; predictions are a fixed table, reduced
-once to (agent, nwo, code, n). Each micro-batch is counted by repository
-and month before it meets them, so neither repeated predictions nor a busy
-repository multiply rows. Its counts are added to a versioned table with a
-row per agent, month and code; a replayed batch finds its version committed
-and is skipped.
+First-use files are a file stream; predictions are a fixed table, counted by repository and code before the
+stream meets them. The running counts are Spark's streaming state, a row per agent, month and code. Every
+batch publishes them as a new version of a small table; a batch that is repeated after a stop finds its
+version there and writes nothing.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import functions as F
 
 from uptake.functions.timefmt import utc_month
 from uptake.sources.schemas import FIRST_USE
-from uptake.sources.sinks import complete_versions, materialize, read_snapshot, write_snapshot
+from uptake.sources.sinks import materialize, read_snapshot, write_snapshot
 
 KEYS = ["agent", "month", "code"]
 
@@ -35,29 +33,22 @@ def monthly_adoption_stream(spark: SparkSession, folder: str, predictions: DataF
     codes = materialize(
         predictions.where(F.col("nwo").isNotNull() & F.col("predicted_naics").isNotNull())
         .groupBy("agent", "nwo", F.col("predicted_naics").alias("code"))
-        .agg(F.count(F.lit(1)).alias("pr_n")),
+        .agg(F.count(F.lit(1)).alias("n")),
         f"{root}/prediction_codes",
     )
     stream = first_use_stream_source(spark, folder, file_glob, files_per_batch)
     uses = stream.where(F.col("nwo").isNotNull() & F.col("first_use_date").isNotNull()).select(
         "agent", "nwo", utc_month("first_use_date").alias("month"))
+    counts = uses.join(codes, ["agent", "nwo"]).groupBy(*KEYS).agg(F.sum("n").alias("new_repos"))
     table = f"{root}/monthly_adoption"
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        versions = complete_versions(spark, table)
-        if batch_id + 1 in versions:
-            return
-        counted = batch.groupBy("agent", "nwo", "month").agg(F.count(F.lit(1)).alias("n"))
-        counts = counted.join(codes, ["agent", "nwo"]).select(*KEYS, (F.col("n") * F.col("pr_n")).alias("new_repos"))
-        earlier = [version for version in versions if version <= batch_id]
-        if earlier:
-            counts = counts.unionByName(spark.read.parquet(versions[max(earlier)]))
-        write_snapshot(counts.groupBy(*KEYS).agg(F.sum("new_repos").alias("new_repos")), table, version=batch_id + 1)
-
-    query = (uses.writeStream.foreachBatch(on_batch)
+    def publish(batch: DataFrame, number: int) -> None:
+        write_snapshot(batch, table, version=number + 1)
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     out = read_snapshot(spark, table)
     if out is None:
         return spark.createDataFrame([], "agent STRING, month STRING, code STRING, new_repos BIGINT")
-    return out.select("agent", "month", "code", F.col("new_repos").cast("long"))
+    return out.select(*KEYS, "new_repos")
