@@ -201,6 +201,34 @@ def test_license_notices_and_inheritance(spark):
                      "a/b/c/y.txt": ("Apache-2.0", "directory"), "a/b/z.txt": ("CC-BY-NC-4.0", "file"), None: (None, None)}
 
 
+def test_licences_are_told_apart(spark):
+    # openings as licence files word them, with made-up text around
+    bsd = ["Copyright (c) 2020, Someone\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "
+           "provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+           "list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice,\n"
+           "this list of conditions and the following disclaimer in the documentation\nand/or other materials provided with the distribution.\n\n",
+           "3. Neither the name of the copyright holder nor the names of its contributors\nmay be used to endorse or promote products derived from "
+           "this software without\nspecific prior written permission.\n\n",
+           "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\"\nAND ANY EXPRESS OR IMPLIED WARRANTIES"]
+    texts = {"GPL-2.0": ["GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc.,",
+                         "# This work is licensed under the GNU General Public License,\n# version 2.",
+                         " * the Free Software Foundation; either version 2 of the License, or\n * (at your option) any later version."],
+             "GPL-3.0": ["GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc."],
+             "LGPL-3.0": ["GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc."],
+             "Apache-2.0": ["Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/"],
+             "MPL-2.0": ["Mozilla Public License Version 2.0\n==================================\n\n1. Definitions\n--------------"],
+             "MIT": [f"{prose(1, 140)} Released under the MIT License. {prose(5, 140)}",
+                     "MIT License\n\nPermission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
+                     "documentation files (the \"Software\"), to deal\nin the Software without restriction, including"],
+             "BSD-2-Clause": [bsd[0] + bsd[2]], "BSD-3-Clause": ["".join(bsd)]}
+    texts["GPL-2.0"][2] = (" * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General Public "
+                           "License as published by\n" + texts["GPL-2.0"][2])
+    rows = [(f"{name}/{i}.txt", f"{text}\n{prose(i, 50)}") for name, own in texts.items() for i, text in enumerate(own)]
+    rows += [(f"none/{i}.txt", prose(i, 80) + " the version of this license and the software is free of charge for public use") for i in range(30)]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: None if path.startswith("none") else path.split("/")[0] for path, _ in rows}
+
+
 def test_quality_counts(spark):
     texts = [None, "", "a b c a b c", "#x\n#x\n\n$ <y>", " ".join(WORDS[:40] * 3), prose(0, 300)]
     docs = spark.createDataFrame([(i, t, None, None, None, None) for i, t in enumerate(texts)], DOCS)
