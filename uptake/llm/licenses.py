@@ -37,6 +37,10 @@ TEMPLATES = [
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-2.0", _GPL.format(2)),
+    ("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3"),
     ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
     ("BSD-2-Clause", f"{_BSD} {_BSD_END}"),
@@ -44,6 +48,9 @@ TEMPLATES = [
                      f"endorse or promote products derived from this software without specific prior written permission. {_BSD_END}"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-4.0", "Licensed under the Creative Commons Attribution 4.0 International License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
