@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from uptake.functions.timefmt import month_label, utc_month_start
 from uptake.operators.adoption import document_rows
 from uptake.operators.detection import COLLECTION_END, COLLECTION_START, Rule, in_period, match_expression
+from uptake.session import checkpointed
 
 
 def edition_comparison(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -38,20 +41,15 @@ def edition_comparison(old: DataFrame, new: DataFrame) -> DataFrame:
     }).withColumn("revision", F.col("new_cumulative") - F.col("old_cumulative"))
 
 
-def first_use_revisions(activity: DataFrame, rules: list[Rule], start: str = COLLECTION_START,
-                        end: str = COLLECTION_END) -> DataFrame:
-    """Per agent, report month and first-use month: the adopting repositories known at the end of the
-    report month, and those known in the end.
+def _known_first_uses(activity: DataFrame, rules: list[Rule], reports: list, start: str, end: str) -> DataFrame:
+    """Per agent, report month (of ``reports``, as dates) and first-use month: the adopting repositories
+    known at the end of the report month.
 
     A version of a commit or pull request counts from the month it arrives to the one in which an
     edit replaces it. Versions are reduced to months before they are spread over report months, so
     a busy repository costs a few rows.
     """
     arrived = utc_month_start("ingested_at").alias("arrived")
-    # one value per calendar month
-    reports = sorted(row.arrived for row in activity.select(arrived).distinct().collect())
-    if not reports:
-        reports = [None]
     matched = activity.select("activity_id", "ingested_at", arrived, "nwo", "ts", match_expression(rules).alias("m"))
     agents = F.transform(F.filter("m", lambda d: d.counts_for_first_use), lambda d: d.agent)
     qualifies = F.col("nwo").isNotNull() & in_period(F.col("ts"), start, end) & (F.size(agents) > 0)
@@ -65,9 +63,56 @@ def first_use_revisions(activity: DataFrame, rules: list[Rule], start: str = COL
         F.col("replaced").isNull() | (r < F.col("replaced"))))
     known = uses.select("agent", "nwo", "month", F.explode(current).alias("report")).groupBy(
         "agent", "nwo", "report").agg(F.min("month").alias("month"))
-    counts = known.groupBy("agent", "report", "month").agg(F.count(F.lit(1)).alias("repos"))
+    return known.groupBy("agent", "report", "month").agg(F.count(F.lit(1)).alias("repos"))
+
+
+def first_use_revisions(activity: DataFrame, rules: list[Rule], start: str = COLLECTION_START,
+                        end: str = COLLECTION_END) -> DataFrame:
+    """Per agent, report month and first-use month: the adopting repositories known at the end of the
+    report month, and those known in the end."""
+    # one value per calendar month
+    reports = sorted(row.arrived for row in activity.select(
+        utc_month_start("ingested_at").alias("arrived")).distinct().collect()) or [None]
+    counts = _known_first_uses(activity, rules, reports, start, end)
     final = F.max(F.when(F.col("report") == F.lit(reports[-1]).cast("date"), F.col("repos"))).over(
         Window.partitionBy("agent", "month"))
     return counts.select("agent", month_label(F.col("report")).alias("report_month"),
                          month_label(F.col("month")).alias("month"), "repos",
                          F.coalesce(final, F.lit(0)).alias("final_repos"))
+
+
+def adoption_nowcast(activity: DataFrame, rules: list[Rule], as_of: str | None = None,
+                     start: str = COLLECTION_START, end: str = COLLECTION_END) -> DataFrame:
+    """Per agent and first-use month: the adopting repositories known at the end of ``as_of``
+    ('YYYY-MM', by default the last month in which activity arrived), and how many to expect in the end.
+
+    Earlier months tell by which factor a month's count grows from each age to the next, over all
+    months that had reached the later age by ``as_of``. A month is multiplied by the factors of all ages
+    that still lie before it. An age that no month has passed yet changes nothing.
+    """
+    if as_of:
+        last = dt.date.fromisoformat(f"{as_of}-01")
+    else:
+        last = activity.agg(F.max(utc_month_start("ingested_at")).alias("last")).first().last
+    first = dt.datetime.fromisoformat(start).astimezone(dt.timezone.utc).date().replace(day=1)
+    months = 0 if last is None else (last.year - first.year) * 12 + last.month - first.month + 1
+    reports = [dt.date(first.year + (first.month - 1 + i) // 12, (first.month - 1 + i) % 12 + 1, 1)
+               for i in range(months)] or [None]
+    age = F.months_between("report", "month").cast("int")
+    # at most one row per agent and pair of months; read for the factors and for the months themselves
+    known = checkpointed(_known_first_uses(activity, rules, reports, start, end).where("report >= month").select(
+        "agent", "month", "report", age.alias("age"), "repos"))
+
+    now = F.col("report") == F.lit(last).cast("date")
+    steps = known.select("agent", F.inline(F.array(
+        F.struct("age", F.when(~now, F.col("repos")).alias("before"), F.lit(None).cast("long").alias("after")),
+        F.struct((F.col("age") - 1).alias("age"), F.lit(None).cast("long").alias("before"), F.col("repos").alias("after")))))
+    growth = steps.where("age >= 0").groupBy("agent", "age").agg(
+        F.coalesce(F.try_divide(F.coalesce(F.sum("after"), F.lit(0)).cast("double"), F.sum("before").cast("double")),
+                   F.lit(1.0)).alias("factor"))
+    factors = growth.groupBy("agent").agg(F.sort_array(F.collect_list(F.struct("age", "factor"))).alias("factors"))
+    ahead = F.filter("factors", lambda f: f.age >= F.col("age"))
+    expected = F.aggregate(ahead, F.col("repos").cast("double"), lambda n, f: n * f.factor)
+    return known.where(now).join(factors, "agent", "left").select(
+        "agent", month_label(F.col("month")).alias("month"), "age", F.col("repos").alias("known_repos"),
+        F.coalesce(expected, F.col("repos").cast("double")).alias("expected_repos"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.taxonomy import normalize_code, sector_of
-from uptake.operators import comparisons, revisions
+from uptake.operators import comparisons, movement, revisions
 from uptake.operators import detection as dt
 from uptake.plans.evaluation_jobs import industry_classification
 from uptake.sources.tables import read_table
@@ -45,12 +45,17 @@ def metadata_quality_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame
                                                  read_table(spark, tables_dir, "verified_labels"))
 
 
-def sector_adoption_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adopting repositories as a share of all crawled ones of their sector, which a classifier finds."""
+def sector_adoption_rate(spark: SparkSession, tables_dir: str, sectors_path: str | None = None) -> DataFrame:
+    """Adopting repositories as a share of all crawled ones of their sector, which a classifier finds.
+
+    ``sectors_path`` names predictions that ``industry_classification`` has written; without it, a
+    classifier is trained first.
+    """
+    crawled = spark.read.parquet(sectors_path) if sectors_path else industry_classification(spark, tables_dir)
     sector = sector_of(normalize_code(F.col("predicted_naics"))).alias("sector")
     return comparisons.sector_adoption_rate(
         read_table(spark, tables_dir, "first_use"), read_table(spark, tables_dir, "predictions"),
-        industry_classification(spark, tables_dir).select("nwo", sector))
+        crawled.select("nwo", sector))
 
 
 def usage_intensity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,3 +70,21 @@ def first_use_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First uses known at each month's end beside those known today."""
     rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
     return revisions.first_use_revisions(read_table(spark, tables_dir, "activity"), rules)
+
+
+def adoption_nowcast(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
+    """How many adopting repositories recent months will have once late activity is in."""
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    return revisions.adoption_nowcast(read_table(spark, tables_dir, "activity"), rules, as_of)
+
+
+def agent_switching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repositories that stay with their main agent or move to another, by month."""
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    return movement.agent_switching(dt.detect(read_table(spark, tables_dir, "activity"), rules))
+
+
+def adoption_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New adopters with a contributor who had used the agent elsewhere."""
+    rules = dt.load_rules(read_table(spark, tables_dir, "detection_rules"))
+    return movement.adoption_spread(read_table(spark, tables_dir, "activity"), rules)

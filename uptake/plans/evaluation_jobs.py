@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from uptake.functions.text import strip_ws
 from uptake.operators import detection as dt
 from uptake.operators import evaluation as ev
 from uptake.operators import modeling as md
@@ -63,7 +65,6 @@ def industry_classification(spark: SparkSession, tables_dir: str, output_dir: st
                             seed: int = 7) -> DataFrame:
     """Train the sector classifier on the train split, save it, and write a
     prediction with confidence for every repository."""
-    from pyspark.ml import PipelineModel
     out = output_dir or work_dir(spark, "industry_classification")
     texts = dt.latest_classifier_text(read_table(spark, tables_dir, "repositories"))
     split = md.holdout_split(read_table(spark, tables_dir, "verified_labels"), seed=seed)
@@ -78,6 +79,43 @@ def industry_classification(spark: SparkSession, tables_dir: str, output_dir: st
     return materialize(md.score_repositories(saved, texts), f"{out}/predictions")
 
 
+def model_performance(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                      seed: int = 7) -> DataFrame:
+    """Precision, recall and F1 per sector of the sector classifier on held-out repositories.
+
+    The classifier is fitted on the train split and its confidence calibrated on the calibration split;
+    both are saved (``classifier``, ``calibration``). The test split alone gives the result, the
+    ``summary`` (accuracy, macro and weighted F1) and the ``coverage`` above calibrated confidences.
+    """
+    out = output_dir or work_dir(spark, "model_performance")
+    split = md.holdout_split(read_table(spark, tables_dir, "verified_labels"), seed=seed)
+    # only labelled repositories have their READMEs read
+    texts = dt.latest_classifier_text(read_table(spark, tables_dir, "repositories").join(
+        split.select("nwo"), "nwo", "left_semi"))
+    labelled = checkpointed(texts.join(split, "nwo"))
+    found = {row.split for row in labelled.select("split").distinct().collect()}
+    metrics = "code STRING, actual BIGINT, predicted BIGINT, tp BIGINT, precision DOUBLE, recall DOUBLE, f1 DOUBLE"
+    if not found:
+        return spark.createDataFrame([], metrics)
+    if missing := {"train", "calibration"} - found:
+        raise ValueError(f"no labelled repository in the split {' or '.join(sorted(missing))}")
+    texts = labelled.select("nwo", "text")
+    classifier = PipelineModel.load(save_model(spark, md.fit_classifier(texts, split), f"{out}/classifier"))
+    actual = strip_ws(F.col("true_naics"))
+    scored = checkpointed(md.score_repositories(classifier, texts).join(labelled.drop("text"), "nwo").select(
+        "nwo", F.lit("all").alias("agent"), "split", "confidence", F.col("predicted_naics").alias("predicted"),
+        actual.alias("actual"), (F.col("predicted_naics") == actual).alias("correct"), F.lit(1).cast("long").alias("w")))
+
+    fitted = ev.fit_calibration(scored.where("split = 'calibration'"))
+    calibration = IsotonicRegressionModel.load(save_model(spark, fitted, f"{out}/calibration"))
+    test = scored.where("split = 'test'")
+    calibrated = ev.apply_calibration(calibration, test).select("nwo", F.col("calibrated").alias("confidence"))
+    write_snapshot(ev.threshold_coverage(test.drop("confidence").join(calibrated, "nwo")).drop("agent"), f"{out}/coverage")
+    per_code = checkpointed(ev.per_code_metrics(ev.confusion_matrix(test)))
+    write_snapshot(ev.classification_summary(per_code).drop("agent"), f"{out}/summary")
+    return per_code.select("code", "actual", "predicted", "tp", "precision", "recall", "f1")
+
+
 def score_confidence(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Softmax confidence, predicted sector and review flag from raw class scores;
     malformed score rows are quarantined."""

@@ -15,13 +15,13 @@ from uptake.operators import adoption as ad
 from uptake.operators import detection as dt
 from uptake.operators import modeling as md
 from uptake.operators import reports as rp
-from uptake.operators import revisions
+from uptake.operators import release, revisions
 from uptake.session import checkpointed, work_dir
 from uptake.sources.documents import read_cumulative_documents, write_cumulative_documents
 from uptake.sources.intake import legacy_first_use_import as split_legacy
 from uptake.sources.intake import predictions_intake as split_predictions
 from uptake.sources.schemas import SCHEMAS
-from uptake.sources.sinks import materialize, write_csv, write_snapshot
+from uptake.sources.sinks import mark_complete, materialize, new_version, write_csv, write_snapshot
 from uptake.sources.tables import agents_with_file, read_agent_files, read_table
 
 log = logging.getLogger(__name__)
@@ -194,3 +194,42 @@ def adoption_from_activity(spark: SparkSession, tables_dir: str, output_dir: str
     grid = checkpointed(ad.month_code_grid(ad.adoption_counts(first_use, predictions)))
     write_cumulative_documents(ad.cumulative_documents(grid), f"{out}/documents")
     return ad.with_month_label(grid).select("agent", "month", "code", "new_repos", "cumulative_repos")
+
+
+def dataset_release(spark: SparkSession, tables_dir: str, collected: str = "2026-02-28",
+                    output_dir: str | None = None) -> DataFrame:
+    """Publish the study's data set of a collection date and return what each of its files holds.
+
+    The release is the newest version under ``{output_dir}/{collected}``:
+    ``predictions/{agent}_predictions.parquet`` and ``adoption_timing/{agent}_first_use.parquet`` with one
+    row per repository, and ``samples/high_confidence_sample.csv`` with the predictions of confidence
+    0.70 to 0.80. It becomes visible once all files are written. Rejected rows go to
+    ``{output_dir}/rejected/{collected}``, with the reason in ``fault``.
+    """
+    out = output_dir or work_dir(spark, "dataset_release")
+    version = new_version(spark, f"{out}/{collected}")
+    predictions = read_table(spark, tables_dir, "predictions").withColumn(
+        "fault", release.prediction_fault(F.col("predicted_naics"), F.col("confidence")))
+    first_uses = read_table(spark, tables_dir, "first_use").withColumn(
+        "fault", release.first_use_fault(F.col("first_use_date")))
+    usable = F.col("fault").isNull()
+    manifest = []
+    for source, name, folder, clean in (
+            (predictions, "predictions", "predictions", release.released_predictions),
+            (first_uses, "first_use", "adoption_timing", release.released_first_uses)):
+        write_snapshot(source.where(~usable), f"{out}/rejected/{collected}/{name}")
+        # by agent, so that each file is written from its own part alone
+        rows = materialize(clean(source.where(usable)), f"{work_dir(spark, 'release')}/{name}", partition_by=["agent"])
+        counts = checkpointed(release.release_counts(source, rows).select(
+            F.concat(F.lit(f"{folder}/"), "agent", F.lit(f"_{name}.parquet")).alias("file"), "*"))
+        for row in counts.select("agent", "file").collect():  # one per agent
+            rows.where(F.col("agent") == row.agent).drop("agent").write.parquet(f"{version}/{row.file}")
+        if name == "predictions":
+            topics = F.array_join("repo_topics", ", ").alias("repo_topics")
+            (rows.where(F.col("confidence").between(0.7, 0.8)).coalesce(1)
+                .select("agent", "nwo", "predicted_naics", "confidence", "repo_description", topics)
+                .write.options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+                .csv(f"{version}/samples/high_confidence_sample.csv"))
+        manifest.append(counts)
+    mark_complete(spark, version)
+    return manifest[0].unionByName(manifest[1])

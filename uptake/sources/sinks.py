@@ -70,10 +70,14 @@ def save_model(spark: SparkSession, model, root: str) -> str:
     """Save an MLlib model as the next version under ``root`` and return its folder."""
     path = new_version(spark, root)
     model.write().save(path)
-    # a model is several writes, so it is marked as complete after the last one
+    mark_complete(spark, path)
+    return path
+
+
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Make a version of several writes, such as a model, visible after the last of them."""
     fs, marker, _ = _fs(spark, f"{path}/_SUCCESS")
     fs.create(marker).close()
-    return path
 
 
 def write_snapshot(df: DataFrame, root: str, version: int | None = None,
