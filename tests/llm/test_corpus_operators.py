@@ -114,6 +114,25 @@ def test_url_rules(spark):
     assert [found[i][2] for i in range(3, 10)] == ["net/", None, "net/", None, "example.com/de/", "org/fr/", None]
 
 
+def test_long_url_lists_of_many_shapes(spark):
+    rng = np.random.default_rng(3)
+
+    def part(n):
+        return "".join(rng.choice(["a", "b"], n))
+    rules = {f"{'.'.join(part(1) for _ in range(rng.integers(1, 4)))}/{part(rng.integers(0, 40))}": str(rng.choice(["block", "allow"]))
+             for _ in range(600)}
+    urls = [f"x://{part(1)}.{rule}{part(3)}" for rule in list(rules)[:300]] + [f"x://{part(1)}.{part(1)}/{part(9)}" for _ in range(100)]
+    found = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"),
+                                  spark.createDataFrame(list(rules.items()), "rule string, verdict string"), "other").collect()
+    assert len(found) == len(urls)
+    for row in found:
+        labels = row.host.split(".")
+        fits = [rule for i in range(len(labels)) for end in range(len(row.path) + 1)
+                if (rule := ".".join(labels[i:]) + row.path[:end]) in rules]
+        best = max(fits, key=lambda rule: (len(rule), rule), default=None)
+        assert (row.rule, row.verdict) == (best, rules.get(best, "other"))
+
+
 def test_cascade_is_exact_over_many_keys(spark):
     universe = spark.range(20_000).selectExpr("concat('k', id) AS key")
     listed = universe.where("hash(key) % 5 = 0")

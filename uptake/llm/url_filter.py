@@ -7,6 +7,7 @@ none is left. For every key of the corpus the cascade then answers as the list i
 
 from __future__ import annotations
 
+import json
 import math
 import string
 
@@ -35,7 +36,7 @@ class _Filter:
     """A Bloom filter over pairs of 64-bit hashes; ``level`` makes its hash functions its own."""
 
     def __init__(self, keys: int, false_share: float, level: int):
-        self.level = np.uint64(level)
+        self.salt = np.uint64(level * 0x9E3779B97F4A7C15 % 2**64)
         self.probes = max(1, round(-math.log2(false_share)))
         self.bits = max(64, math.ceil(1.45 * keys * -math.log2(false_share)))
         if self.bits > 8 * MAX_FILTER_BYTES:
@@ -44,7 +45,7 @@ class _Filter:
         self.words = np.zeros(self.bits // 64 + 1, np.uint64)
 
     def places(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        mixed = (first ^ (self.level * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)
+        mixed = (first ^ self.salt) * np.uint64(0xBF58476D1CE4E5B9)
         mixed ^= mixed >> np.uint64(31)
         steps = np.arange(self.probes, dtype=np.uint64)[:, None]
         return (mixed + steps * (second | np.uint64(1))) % np.uint64(self.bits)
@@ -110,6 +111,14 @@ class Cascade:
             return pd.Series(self.holds(first.to_numpy().view(np.uint64), second.to_numpy().view(np.uint64)))
         return listed(first, second)
 
+    def each(self, first: Column, second: Column) -> Column:
+        """For arrays with the hashes of several keys: whether each of them is listed."""
+        @F.pandas_udf("array<boolean>")
+        def listed(first: pd.Series, second: pd.Series) -> pd.Series:
+            held = self.holds(*(np.concatenate(keys.to_numpy()).view(np.uint64) for keys in (first, second)))
+            return pd.Series(np.split(held, np.cumsum(first.map(len))[:-1]))
+        return listed(first, second)
+
 
 def _hashes(key: Column) -> tuple[Column, Column]:
     return F.xxhash64(key), F.xxhash64(F.lit(1), key)
@@ -134,20 +143,20 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     pages = pages.select("page_id", host.alias("host"), path.alias("path"))
     rule_host = F.substring_index("key", "/", 1)
     shapes = rules.select(F.size(F.split(rule_host, r"\.")), F.length("key") - F.length(rule_host)).distinct().collect()
-    # the only parts of a url that can be listed: so many labels of its host, so much of its path
-    keys = [F.concat(F.substring_index("host", ".", -labels), F.left("path", F.lit(length)))
-            for labels, length in sorted(map(tuple, shapes))]
-    if not keys:
+    if not shapes:
         return pages.select("*", F.lit(None).cast("string").alias("rule"), F.lit(otherwise).alias("verdict"))
-    universe = pages.select(F.explode(F.array_distinct(F.array(*keys))).alias("key"))
-    rows = pages.count() * len(keys)
-    block, allow = (Cascade(rules.where(F.col("verdict") == kind).select("key"), universe, rows)
+    # the only parts of a url that can be listed: so many labels of its host, so much of its path
+    parts = F.from_json(F.lit(json.dumps(sorted(map(list, shapes)))), "array<array<int>>")
+    keys = F.array_distinct(F.transform(parts, lambda part: F.concat(
+        F.call_function("substring_index", "host", F.lit("."), -part[0]), F.left("path", part[1]))))
+    pages = pages.withColumn("keys", keys)
+    block, allow = (Cascade(rules.where(F.col("verdict") == kind).select("key"),
+                            pages.select(F.explode("keys").alias("key")), pages.count() * len(shapes))
                     for kind in ("block", "allow"))
-    fits = []
-    for key in keys:
-        hashes = _hashes(key)
-        verdict = F.when(block.column(*hashes), "block").when(allow.column(*hashes), "allow")
-        fits.append(F.when(verdict.isNotNull(), F.struct(F.length(key), key.alias("rule"), verdict.alias("verdict"))))
-    best = F.greatest(*fits) if len(fits) > 1 else fits[0]
-    return pages.select("*", best.alias("best")).select(
+    hashes = F.transform("keys", lambda key: _hashes(key)[0]), F.transform("keys", lambda key: _hashes(key)[1])
+    judged = pages.select("*", block.each(*hashes).alias("block"), allow.each(*hashes).alias("allow"))
+    fitting = F.filter(F.arrays_zip("keys", "block", "allow"), lambda key: key.block | key.allow)
+    best = F.array_max(F.transform(fitting, lambda key: F.struct(
+        F.length(key["keys"]).alias("length"), key["keys"].alias("rule"), F.when(key.block, "block").otherwise("allow").alias("verdict"))))
+    return judged.withColumn("best", best).select(
         "page_id", "host", "path", "best.rule", F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))
