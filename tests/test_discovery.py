@@ -44,6 +44,25 @@ def test_sector_weights_solve_the_system(spark, links, known):
     assert max(abs(got[at] - want[at]) for at in want) < 1e-7
 
 
+def test_steps_send_authors_to_blocks_and_not_along_links(spark, monkeypatch):
+    links = {(author, repo) for author, repos in {"a": "ux", "b": "xy", "c": "yzv"}.items() for repo in repos}
+    known, steps, write = {"u": "51", "v": "54"}, [], propagation.materialize
+
+    def noted(df, root):
+        if "image" in df.columns:
+            steps.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, root)
+
+    monkeypatch.setattr(propagation, "materialize", noted)
+    monkeypatch.setattr(propagation, "BLOCK_LINKS", 2, raising=False)
+    rows = propagation.spread_sectors(spark.createDataFrame(sorted(links), "author string, nwo string"),
+                                      spark.createDataFrame(sorted(known.items()), "nwo string, sector string")).collect()
+    want = solved(links, known)
+    assert {(r.nwo, r.sector): pytest.approx(r.weight, abs=1e-7) for r in rows if r.weight > 1e-9} == want
+    # neither joined nor grouped by repository
+    assert steps and not any("nwo" in plan for plan in steps)
+
+
 def test_cuts_equal_the_best_of_all():
     draw = np.random.default_rng(8)
     for n in [1, 2, 5, 6, 7, 9, 12, 14]:
