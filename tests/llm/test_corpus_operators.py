@@ -220,6 +220,19 @@ def test_license_notices_and_inheritance(spark):
                      "a/b/c/y.txt": ("Apache-2.0", "directory"), "a/b/z.txt": ("CC-BY-NC-4.0", "file"), None: (None, None)}
 
 
+def test_words_are_counted_before_they_are_joined(spark, monkeypatch):
+    plans, write = {}, licenses.materialize
+
+    def noted(df, root):
+        plans[root.rsplit("/", 1)[-1].rsplit("-", 1)[0]] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, root)
+
+    monkeypatch.setattr(licenses, "materialize", noted)
+    files = spark.createDataFrame([("a", "Released under the MIT License"), ("b", prose(1, 30))], "path string, text string")
+    assert {r.path: r.license for r in licenses.scan_licenses(files).collect()} == {"a": "MIT", "b": None}
+    assert "Join" in plans["word-weights"] and "Generate explode(array_distinct" not in plans["word-weights"]
+
+
 def test_licences_are_told_apart(spark):
     # openings as licence files word them, with made-up text around
     bsd = ["Copyright (c) 2020, Someone\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted "

@@ -107,8 +107,10 @@ def notice_scores(files: DataFrame, templates: DataFrame, similarity: float) ->
         return files.select("path", F.lit("").alias("license"), F.lit(0.0).alias("similarity")).limit(0)
     every = terms(F.coalesce("text", F.lit("")))
     n = files.count()
-    frequency = dict(files.select(F.explode(F.array_intersect(every, F.array(*map(F.lit, vocabulary)))).alias("word"))
-                     .groupBy("word").count().collect())
+    # counted before any join, so that a word is joined once and not for each of its files
+    frequencies = materialize(files.select(F.explode(F.array_distinct(every)).alias("word")).groupBy("word").agg(
+        F.count(F.lit(1)).alias("files")), work_dir(spark, "word-frequencies"))
+    frequency = dict(frequencies.where(F.col("word").isin(vocabulary)).collect())
     weight = {word: 1 + math.log((1 + n) / (1 + frequency.get(word, 0))) for word in vocabulary}
     # a word that is repeated counts more, but not in proportion
     vectors = [{w: (1 + math.log(words.count(w))) * weight[w] for w in set(words)} for _, words in known]
@@ -121,11 +123,8 @@ def notice_scores(files: DataFrame, templates: DataFrame, similarity: float) ->
     # equal stretches are scored once
     counts = stretches.select("template", "stretch").distinct().select(
         "template", "stretch", F.explode(F.split("stretch", " ")).alias("word")).groupBy("template", "stretch", "word").count()
-    others = counts.select("word").distinct().where(~F.col("word").isin(vocabulary))
-    seen = files.select(F.explode(F.array_distinct(every)).alias("word")).join(others, "word").groupBy("word").agg(F.count(F.lit(1)).alias("files"))
-    own = spark.createDataFrame([(word, frequency.get(word, 0)) for word in vocabulary], "word string, files long")
-    weights = materialize(seen.unionByName(own).select("word", (1 + F.log((1 + n) / (1 + F.col("files")))).alias("weight")),
-                          work_dir(spark, "word-weights"))
+    weights = materialize(frequencies.join(counts.select("word").distinct(), "word").select(
+        "word", (1 + F.log((1 + n) / (1 + F.col("files")))).alias("weight")), work_dir(spark, "word-weights"))
     shares = spark.createDataFrame([(i, word, w / math.sqrt(sum(x * x for x in vector.values()))) for i, vector in enumerate(vectors)
                                     for word, w in sorted(vector.items())], "template int, word string, share double")
     weighed = counts.join(weights, "word").withColumn("w", (1 + F.log("count")) * F.col("weight")).join(
