@@ -36,6 +36,14 @@ def expected_ids(path, text):
     return Tokenizer.from_file(path).encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_of_several_pieces_encode_each_piece_once(tokenizer, monkeypatch):
+    encoder, whole = tokens.WordEncoder(tokenizer), []
+    monkeypatch.setattr(encoder, "_encode", lambda text, encode=encoder._encode: whole.append(text) or encode(text))
+    text = "start it's x-ray's 12.5% a\n\nb end.\n\tNext 'll'd __init__() tab\t\n last\n"
+    assert np.frombuffer(encoder.ids(text), "<u4").tolist() == expected_ids(tokenizer, text)
+    assert whole == ["start"]
+
+
 def test_word_encoder_equals_the_tokenizer(tokenizer):
     encoder = tokens.WordEncoder(tokenizer)
     for text in filter(None, ODD_TEXTS):

@@ -8,6 +8,7 @@ the ids of its space-separated words in order. Words repeat far more often than
 from __future__ import annotations
 
 import json
+import re
 from array import array
 from collections import Counter
 from functools import lru_cache
@@ -24,6 +25,10 @@ from tokenizers import Tokenizer
 MAX_WORDS, MAX_LENGTH = 600_000, 40
 #: Seconds without a task after which a worker forgets its words.
 IDLE = 1.5
+#: How a byte-level tokenizer splits ASCII text: each piece becomes ids on its own.
+_PIECES = re.compile(r"'(?:s|t|re|ve|m|ll|d)| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII)
+#: Pieces of words that a worker remembers. They repeat more often than the words.
+MAX_PIECES = 1 << 15
 #: Marks words whose ids depend on their neighbours.
 _NEEDS_CONTEXT = b"?"
 
@@ -62,7 +67,7 @@ class WordEncoder:
         self._tokenize = self._tokenizer.model.tokenize
         self._letters = _ByteLetters(self._tokenizer) if self._by_word else {}
         self._space = " ".translate(self._letters)
-        self._tails: dict[str, bytes] = {}
+        self._piece = lru_cache(MAX_PIECES)(self._model_ids)
         self._words: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         self._idle: Timer | None = None
@@ -80,10 +85,15 @@ class WordEncoder:
 
     def forget(self) -> None:
         self._words, self._older = {}, {}
+        self._piece.cache_clear()
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _model_ids(self, piece: str) -> bytes:
+        """Ids of what the tokenizer doesn't split."""
+        return array("I", [token.id for token in self._tokenize(piece.translate(self._letters))]).tobytes()
+
     def _word(self, word: str) -> bytes:
         """Ids of a word with the space before it."""
         letters = word.rstrip(".,")
@@ -91,14 +101,11 @@ class WordEncoder:
         if letters.isalpha() and (letters.isascii() or max(letters) < "\u0500"):
             spelled = letters if letters.isascii() else letters.translate(self._letters)
             ids = array("I", [piece.id for piece in self._tokenize(self._space + spelled)]).tobytes()
-            if letters == word:
-                return ids
-            tail = word[len(letters):]
-            if tail not in self._tails:
-                self._tails[tail] = self._encode(tail)
-            return ids + self._tails[tail]
+            return ids if letters == word else ids + self._piece(word[len(letters):])
         if not word or word[0].isspace() or any(token in word for token in self._added):
             return _NEEDS_CONTEXT
+        if word.isascii() and len(word) <= MAX_LENGTH:
+            return b"".join(map(self._piece, _PIECES.findall(" " + word)))
         return self._encode(" " + word)
 
     def _pieces(self, words) -> list[bytes]:
